@@ -85,3 +85,44 @@ def employee_key_conflicts(employees: DataFrame, demographics: DataFrame) -> Dat
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One row per distinct full row; nulls compare equal, text exactly."""
     return df.distinct()
+
+
+# Reference SQL for DuckDB over the raw tables.
+EMPLOYEE_PROFILE_SQL = """
+SELECT e.employee_id, e.salary, e.title, e.department, e.tenure, e.attrition,
+       d.age, d.gender, d.education, d.marital_status, d.distance_from_office,
+       d.years_of_experience
+FROM employees e JOIN demographics d ON e.employee_id = d.employee_id
+"""
+
+JOIN_COVERAGE_SQL = """
+WITH e AS (SELECT employee_id, count(*) AS n FROM employees GROUP BY employee_id),
+     d AS (SELECT employee_id, count(*) AS n FROM demographics GROUP BY employee_id)
+SELECT (SELECT count(*) FROM employees)::BIGINT AS employees_rows,
+       (SELECT count(*) FROM demographics)::BIGINT AS demographics_rows,
+       (SELECT count(*) FROM e WHERE employee_id NOT IN (SELECT employee_id FROM d))::BIGINT
+           AS employees_only,
+       (SELECT count(*) FROM d WHERE employee_id NOT IN (SELECT employee_id FROM e))::BIGINT
+           AS demographics_only,
+       (SELECT count(*) FROM e JOIN d USING (employee_id))::BIGINT AS shared_keys,
+       (SELECT coalesce(sum(e.n * d.n), 0) FROM e JOIN d USING (employee_id))::BIGINT
+           AS joined_rows,
+       (SELECT count(*) FROM e JOIN d USING (employee_id) WHERE e.n > 1 OR d.n > 1)::BIGINT
+           AS multiplied_keys
+"""
+
+EMPLOYEE_KEY_CONFLICTS_SQL = """
+SELECT 'employees' AS table_name, employee_id, count(*)::BIGINT AS row_count,
+       count(DISTINCT (employee_id, salary, title, department, tenure, attrition))::BIGINT
+           AS distinct_rows
+FROM employees GROUP BY employee_id HAVING count(*) > 1
+UNION ALL
+SELECT 'demographics', employee_id, count(*)::BIGINT,
+       count(DISTINCT (employee_id, age, gender, education, marital_status,
+                       distance_from_office, years_of_experience))::BIGINT
+FROM demographics GROUP BY employee_id HAVING count(*) > 1
+"""
+
+DEDUPE_EMPLOYEES_SQL = """
+SELECT DISTINCT employee_id, salary, title, department, tenure, attrition FROM employees
+"""

@@ -9,10 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import numpy as np
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions import network as net
+from ..operators import features as feat
+from ..operators import history as hist
+from ..operators import model as mdl
 from ..operators import profile as prof
 from ..operators import reports as rep
+from ..sources import requests as req
 from ..sources import typed
 from ..sources.tables import read_table
+from ..storage import scratch_path
+
+DEFAULT_MODEL = 1001
 
 
 def _employees(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +107,265 @@ def report_preview(
     reports = rep.analyze(_employees(spark, root), _demographics(spark, root))
     chosen = dict(reports.items())[report]
     return rep.report_preview(chosen, rep.REPORT_KEYS[report], limit)
+
+
+
+# --- feature preparation -------------------------------------------------------
+
+
+def _training(spark: SparkSession, root: str) -> DataFrame:
+    return feat.training_rows(_employees(spark, root))
+
+
+def label_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return feat.label_vocabulary(_training(spark, root))
+
+
+def label_encode(spark: SparkSession, root: str) -> DataFrame:
+    rows = _training(spark, root)
+    return feat.label_encode(rows, feat.fit(rows))
+
+
+def scaler_stats(spark: SparkSession, root: str) -> DataFrame:
+    return feat.scaler_stats(_training(spark, root))
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    rows = _training(spark, root)
+    return feat.standardize(rows, feat.fit(rows))
+
+
+def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    rows = _training(spark, root)
+    return feat.feature_vectors(rows, feat.fit(rows))
+
+
+# --- saved models ----------------------------------------------------------------
+
+
+def _model(spark: SparkSession, root: str, model_id: int) -> mdl.SavedModel:
+    return mdl.load_model(
+        read_table(spark, root, "model_weights"),
+        read_table(spark, root, "model_preprocessors"),
+        model_id,
+    )
+
+
+def _preprocessor(spark: SparkSession, root: str, model_id: int) -> feat.Preprocessor:
+    return feat.load_preprocessor(read_table(spark, root, "model_preprocessors"), model_id)
+
+
+def ingest_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
+    return req.parse_requests(read_table(spark, root, "scoring_requests"))
+
+
+def _request_reason(parsed: DataFrame, pre: feat.Preprocessor) -> DataFrame:
+    """Adds ``reject`` (ingest reason, else the first unseen category, else null)."""
+    unseen = [
+        F.when(
+            F.col(c).isNotNull() & pre.encode(c, F.col(c)).isNull(), F.lit(f"unseen:{c}")
+        )
+        for c in ("title", "department")
+        if c in pre.vocab
+    ]
+    return parsed.withColumn("reject", F.coalesce(F.col("reason"), *unseen))
+
+
+def _require_request_features(pre: feat.Preprocessor, model_id: int) -> None:
+    missing = [c for c in pre.features if c not in req.REQUEST_FIELDS]
+    if missing:
+        raise ValueError(
+            f"model {model_id} needs {', '.join(missing)}, which scoring requests do not carry"
+        )
+
+
+def preprocess_new_rows(
+    spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, strict: bool = False
+) -> DataFrame:
+    pre = _preprocessor(spark, root, model_id)
+    _require_request_features(pre, model_id)
+    parsed = req.parse_requests(read_table(spark, root, "scoring_requests")).filter("valid")
+    if strict:
+        guard = pre.strict()
+        return parsed.select(
+            "request_id", F.when(guard.isNull(), pre.vector()).alias("features")
+        )
+    return parsed.filter(pre.unseen().isNull()).select("request_id", pre.vector().alias("features"))
+
+
+def unseen_categories(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    pre = _preprocessor(spark, root, model_id)
+    parsed = req.parse_requests(read_table(spark, root, "scoring_requests"))
+    emp = _employees(spark, root)
+    parts = []
+    for source, df in (("employees", emp), ("scoring_requests", parsed)):
+        for c in ("title", "department"):
+            if c not in pre.vocab:
+                continue
+            parts.append(
+                df.select(F.col(c).alias("value"))
+                .filter(F.col("value").isNotNull() & pre.encode(c, F.col("value")).isNull())
+                .groupBy("value")
+                .agg(F.count(F.lit(1)).alias("rows"))
+                .select(
+                    F.lit(source).alias("source"), F.lit(c).alias("column_name"), "value", "rows"
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def request_rejections(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    pre = _preprocessor(spark, root, model_id)
+    parsed = _request_reason(req.parse_requests(read_table(spark, root, "scoring_requests")), pre)
+    return (
+        parsed.filter(F.col("reject").isNotNull())
+        .groupBy("channel", F.col("reject").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
+def model_roundtrip(
+    spark: SparkSession,
+    root: str,
+    model_id: int = DEFAULT_MODEL,
+    input_size: int = 4,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write a model's tables, read them back and load them with a shape check."""
+    out_dir = out_dir or scratch_path(spark, f"model-{model_id}")
+    weights = read_table(spark, root, "model_weights").filter(F.col("model_id") == model_id)
+    pre = read_table(spark, root, "model_preprocessors").filter(F.col("model_id") == model_id)
+    weights.write.mode("overwrite").parquet(f"{out_dir}/model_weights")
+    pre.write.mode("overwrite").parquet(f"{out_dir}/model_preprocessors")
+    reread = spark.read.parquet(f"{out_dir}/model_weights")
+    mdl.load_params(reread, model_id, input_size)
+    feat.load_preprocessor(spark.read.parquet(f"{out_dir}/model_preprocessors"), model_id)
+    return reread.select(*mdl.WEIGHT_COLUMNS)
+
+
+def score_attrition(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    model = _model(spark, root, model_id)
+    return mdl.with_probability(_employees(spark, root), model, "employees").select(
+        "employee_id", "probability"
+    )
+
+
+def score_new_employees(
+    spark: SparkSession,
+    root: str,
+    model_id: int = DEFAULT_MODEL,
+    records: list[dict] | None = None,
+) -> DataFrame:
+    """Score records given as values; an unseen category fails the job."""
+    records = records or [{"salary": 80000, "title": "Engineer", "department": "IT", "tenure": 5}]
+    model = _model(spark, root, model_id)
+    schema = T.StructType(
+        [T.StructField("record_no", T.IntegerType())]
+        + [
+            T.StructField(c, T.StringType() if c in model.pre.vocab else T.DoubleType())
+            for c in model.pre.features
+        ]
+    )
+    rows = []
+    for i, r in enumerate(records, start=1):
+        values = []
+        for c in model.pre.features:
+            if c not in r:
+                raise ValueError(f"record {i} lacks '{c}'")
+            v = r[c]
+            values.append(v if c in model.pre.vocab else (None if v is None else float(v)))
+        rows.append((i, *values))
+    df = spark.createDataFrame(rows, schema)
+    guard = model.pre.strict()
+    score = mdl.probability_udf(model.params, model.input_size)
+    return df.select(
+        "record_no",
+        score(
+            F.struct(
+                *[
+                    F.when(guard.isNull(), model.pre.feature(c, F.col(c))).alias(f"f{i}")
+                    for i, c in enumerate(model.pre.features)
+                ]
+            )
+        ).alias("probability"),
+    )
+
+
+def risk_score_by_department(
+    spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL
+) -> DataFrame:
+    model = _model(spark, root, model_id)
+    scored = mdl.with_probability(_employees(spark, root), model, "employees")
+    return scored.groupBy("department").agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.avg("probability").alias("avg_probability")
+    )
+
+
+def bce_loss(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    model = _model(spark, root, model_id)
+    scored = mdl.with_probability(_employees(spark, root), model, "employees")
+    return mdl.bce_summary(scored, model_id)
+
+
+def compare_models_loss(spark: SparkSession, root: str) -> DataFrame:
+    weights = read_table(spark, root, "model_weights")
+    pres = read_table(spark, root, "model_preprocessors")
+    emp = _employees(spark, root)
+    ids = [r["model_id"] for r in weights.select("model_id").distinct().limit(10_001).collect()]
+    if len(ids) > 10_000:
+        raise ValueError("more than 10,000 saved models")
+    parts = []
+    for model_id in sorted(ids):
+        try:
+            model = mdl.load_model(weights, pres, model_id)
+        except ValueError:
+            continue
+        if any(c not in emp.columns for c in model.pre.features):
+            continue
+        parts.append(mdl.bce_summary(mdl.with_probability(emp, model, "employees"), model_id))
+    if not parts:
+        schema = "model_id long, rows long, loss double"
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _batch_gradient(spark: SparkSession, root: str, model_id: int):
+    model = _model(spark, root, model_id)
+    n, loss, grad = mdl.batch_gradient(_employees(spark, root), model)
+    return model, grad
+
+
+def batch_gradients(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    model, grad = _batch_gradient(spark, root, model_id)
+    return mdl.params_table(spark, grad, model.input_size, "grad")
+
+
+def adam_update(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """The first Adam step (t = 1, zero moments) from the full-batch gradient."""
+    model, grad = _batch_gradient(spark, root, model_id)
+    opt = net.Adam()
+    zero = np.zeros_like(grad)
+    value, m, v = opt.update(model.params, grad, zero, zero, 1)
+    return mdl.params_table(spark, {"value": value, "m": m, "v": v}, model.input_size)
+
+
+def gradient_histograms(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    return hist.histogram(batch_gradients(spark, root, model_id), ["param"], "grad")
+
+
+def gradient_summaries(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    return hist.summaries(batch_gradients(spark, root, model_id), ["param"], "grad")
+
+
+def parameter_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return hist.histogram(read_table(spark, root, "model_weights"), ["model_id", "param"])
+
+
+def parameter_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return hist.summaries(read_table(spark, root, "model_weights"), ["model_id", "param"])

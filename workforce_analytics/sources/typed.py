@@ -83,3 +83,42 @@ def validation_summary(employees: DataFrame, demographics: DataFrame) -> DataFra
             .select(F.lit(name).alias("table_name"), "column_name", "failed_rows")
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL for DuckDB over the raw tables.
+TYPED_EMPLOYEES_SQL = """
+SELECT employee_id, salary, title, department, tenure, attrition FROM employees
+WHERE employee_id IS NOT NULL AND salary IS NOT NULL AND title IS NOT NULL
+  AND department IS NOT NULL AND tenure IS NOT NULL AND attrition IS NOT NULL
+"""
+
+TYPED_DEMOGRAPHICS_SQL = """
+SELECT employee_id, age, gender, education, marital_status, distance_from_office,
+       years_of_experience
+FROM demographics
+WHERE employee_id IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL
+  AND education IS NOT NULL AND marital_status IS NOT NULL
+  AND distance_from_office IS NOT NULL AND years_of_experience IS NOT NULL
+"""
+
+VALIDATION_SUMMARY_SQL = """
+WITH f AS (
+  SELECT 'employees' AS table_name,
+         CASE WHEN employee_id IS NULL THEN 'employee_id' WHEN salary IS NULL THEN 'salary'
+              WHEN title IS NULL THEN 'title' WHEN department IS NULL THEN 'department'
+              WHEN tenure IS NULL THEN 'tenure' WHEN attrition IS NULL THEN 'attrition'
+         END AS column_name
+  FROM employees
+  UNION ALL
+  SELECT 'demographics',
+         CASE WHEN employee_id IS NULL THEN 'employee_id' WHEN age IS NULL THEN 'age'
+              WHEN gender IS NULL THEN 'gender' WHEN education IS NULL THEN 'education'
+              WHEN marital_status IS NULL THEN 'marital_status'
+              WHEN distance_from_office IS NULL THEN 'distance_from_office'
+              WHEN years_of_experience IS NULL THEN 'years_of_experience'
+         END
+  FROM demographics
+)
+SELECT table_name, column_name, count(*)::BIGINT AS failed_rows
+FROM f WHERE column_name IS NOT NULL GROUP BY table_name, column_name
+"""
