@@ -3,6 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, rows_of
+from workforce_analytics.operators import changefeed as cf
 from workforce_analytics.operators import features as feat
 from workforce_analytics.operators import history as hist
 from workforce_analytics.operators import profile as prof
@@ -23,6 +24,10 @@ CASES = [
     ("standardize", q.standardize, feat.STANDARDIZE_SQL),
     ("parameter_histograms", q.parameter_histograms, hist.PARAMETER_HISTOGRAMS_SQL),
     ("parameter_summaries", q.parameter_summaries, hist.PARAMETER_SUMMARIES_SQL),
+    ("dedupe_updates", q.dedupe_updates, cf.DEDUPE_UPDATES_SQL),
+    ("apply_employee_updates", q.apply_employee_updates, cf.APPLY_EMPLOYEE_UPDATES_SQL),
+    ("late_arrivals", q.late_arrivals, cf.LATE_ARRIVALS_SQL),
+    ("most_changed_employees", q.most_changed_employees, cf.MOST_CHANGED_EMPLOYEES_SQL),
 ]
 
 
@@ -31,3 +36,34 @@ CASES = [
 def test_query_matches_sql(spark, scale, name, query, sql):
     root = data_root(scale)
     assert_same_rows(rows_of(query(spark, root), 6), duck_rows(duck(root), sql, 6))
+
+
+def test_approximate_queries_are_within_bounds(spark):
+    root = data_root("odd")
+    con = duck(root)
+    exact = dict(
+        con.execute(
+            "SELECT date_trunc('month', changed_at AT TIME ZONE 'UTC')::DATE, "
+            "count(DISTINCT employee_id) FROM employee_updates GROUP BY 1"
+        ).fetchall()
+    )
+    got = {r["month"]: r["employees"] for r in q.approx_distinct_changed_employees(spark, root).collect()}
+    assert set(got) == set(exact)
+    for m, n in exact.items():
+        assert abs(got[m] - n) <= 0.05 * n
+    salaries = sorted(
+        v for (v,) in con.execute(
+            "SELECT e.salary FROM employees e JOIN demographics d USING (employee_id) "
+            "WHERE e.salary IS NOT NULL"
+        ).fetchall()
+    )
+    n = len(salaries)
+    edges = sorted((r["quartile"], r["salary_edge"]) for r in q.approx_salary_quartile_edges(spark, root).collect())
+    assert [k for k, _ in edges] == [1, 2, 3]
+    import bisect
+    for k, edge in edges:
+        lo = bisect.bisect_left(salaries, edge) + 1
+        hi = bisect.bisect_right(salaries, edge)
+        assert lo <= hi, "edge must be a salary from the data"
+        target = k * n / 4
+        assert min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi))) <= 0.01 * n

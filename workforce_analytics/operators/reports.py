@@ -180,6 +180,20 @@ def analyze(employees: DataFrame, demographics: DataFrame, persist: bool = False
     )
 
 
+def approx_quartile_edges(profile: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate salary quartile cut points (Greenwald-Khanna summaries).
+
+    Each edge is a salary from the data whose rank is within N / accuracy of
+    k N / 4; the sketches merge map-side, so nothing is sorted or collected.
+    """
+    edges = profile.agg(
+        F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy).alias("edges")
+    )
+    return edges.select(F.posexplode("edges").alias("pos", "salary_edge")).select(
+        (F.col("pos") + 1).cast("int").alias("quartile"), "salary_edge"
+    )
+
+
 def report_preview(report: DataFrame, keys: list[str], limit: int = 20) -> DataFrame:
     """First ``limit`` rows ordered by the group keys, nulls first.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import network as net
+from ..operators import changefeed as cf
 from ..operators import features as feat
 from ..operators import history as hist
 from ..operators import model as mdl
@@ -369,3 +370,62 @@ def parameter_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 def parameter_summaries(spark: SparkSession, root: str) -> DataFrame:
     return hist.summaries(read_table(spark, root, "model_weights"), ["model_id", "param"])
+
+
+# --- change feed -------------------------------------------------------------------
+
+
+def _updates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "employee_updates")
+
+
+def dedupe_updates(spark: SparkSession, root: str) -> DataFrame:
+    return cf.dedupe_updates(_updates(spark, root))
+
+
+def _write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write (replacing any previous run's files) and read the table back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def apply_employee_updates(
+    spark: SparkSession, root: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the feed and write the current employee table; returns that table."""
+    out_dir = out_dir or scratch_path(spark, "current-employees")
+    current = cf.apply_updates(_employees(spark, root), _updates(spark, root))
+    return _write_table(current, out_dir)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return cf.late_arrivals(_updates(spark, root))
+
+
+def most_changed_employees(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return cf.most_changed(_updates(spark, root), k)
+
+
+def approx_distinct_changed_employees(spark: SparkSession, root: str) -> DataFrame:
+    return cf.distinct_changed_per_month(_updates(spark, root))
+
+
+def approx_salary_quartile_edges(spark: SparkSession, root: str) -> DataFrame:
+    return rep.approx_quartile_edges(_profile(spark, root))
+
+
+def reports_on_current(spark: SparkSession, root: str) -> DataFrame:
+    current = cf.apply_updates(_employees(spark, root), _updates(spark, root))
+    return rep.department_stats(prof.employee_profile(current, _demographics(spark, root)))
+
+
+def score_current_workforce(
+    spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, out_dir: str | None = None
+) -> DataFrame:
+    """Score the current records with a saved model and write the score table."""
+    model = _model(spark, root, model_id)
+    current = cf.apply_updates(_employees(spark, root), _updates(spark, root))
+    scores = mdl.with_probability(current, model, "the current employee table").select(
+        "employee_id", "last_changed_at", "probability"
+    )
+    return _write_table(scores, out_dir or scratch_path(spark, f"current-scores-{model_id}"))
