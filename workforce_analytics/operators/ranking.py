@@ -47,13 +47,14 @@ def rank_within(
     tagged = tagged.withColumn("_part", F.shiftright("_pos", _POSITION_BITS)).withColumn(
         "_local", F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )
+    renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
     stats = tagged.groupBy("_part", *groups).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     by_group = Window.partitionBy(*[F.col(g) for g in groups])
     stats = stats.select(
-        "_part",
-        *groups,
+        F.col("_part").alias("_s_part"),
+        *[F.col(g).alias(renamed[g]) for g in groups],
         "_first",
         F.coalesce(
             F.sum("_n").over(
@@ -65,15 +66,14 @@ def rank_within(
     )
     if stats.count() <= BROADCAST_OFFSET_ROWS:
         stats = F.broadcast(stats)
-    cond = [tagged["_part"] == stats["_part"]] + [
-        tagged[g].eqNullSafe(stats[g]) for g in groups
+    cond = [F.col("_part") == F.col("_s_part")] + [
+        F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups
     ]
     joined = tagged.join(stats, cond, "inner")
-    keep = [tagged[c] for c in df.columns]
     return joined.select(
-        *keep,
-        (stats["_before"] + tagged["_local"] - stats["_first"] + 1).alias(rank_col),
-        stats[size_col].alias(size_col),
+        *df.columns,
+        (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias(rank_col),
+        F.col(size_col),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import network as net
+from ..operators import batches as bt
 from ..operators import changefeed as cf
 from ..operators import features as feat
 from ..operators import history as hist
@@ -23,7 +24,8 @@ from ..operators import reports as rep
 from ..sources import requests as req
 from ..sources import typed
 from ..sources.tables import read_table
-from ..storage import scratch_path
+from ..storage import checkpoint_base, ensure_checkpoint_dir, scratch_path
+from . import training as tr
 
 DEFAULT_MODEL = 1001
 
@@ -429,3 +431,71 @@ def score_current_workforce(
         "employee_id", "last_changed_at", "probability"
     )
     return _write_table(scores, out_dir or scratch_path(spark, f"current-scores-{model_id}"))
+
+
+# --- training ----------------------------------------------------------------------
+
+
+def epoch_batches(
+    spark: SparkSession,
+    root: str,
+    epochs: int = 100,
+    seed: int = 42,
+    batches: int | None = 2,
+    batch_size: int | None = None,
+) -> DataFrame:
+    """Every training row in every epoch with its mini-batch."""
+    if batch_size is not None:
+        batches = None
+    keyed = bt.keyed_rows(feat.training_rows(_employees(spark, root)))
+    return bt.assign_batches(keyed, epochs, seed, batches, batch_size).select(
+        F.col("epoch").cast("int"), "batch", "employee_id"
+    )
+
+
+def _trained(
+    spark: SparkSession, root: str, settings: tr.TrainSettings | None = None
+) -> str:
+    """Run (or resume, or reuse) the training run of these settings; its folder."""
+    ensure_checkpoint_dir(spark)
+    settings = settings or tr.TrainSettings()
+    emp = _employees(spark, root)
+    run_dir = tr.run_folder(f"{checkpoint_base(spark)}/workforce_analytics", emp, settings)
+    tr.train(spark, emp, run_dir, settings)
+    return run_dir
+
+
+def train_attrition(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return tr.saved_weights(spark, _trained(spark, root, tr.TrainSettings(**settings)))
+
+
+def epoch_loss(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return tr.epoch_loss_table(spark, _trained(spark, root, tr.TrainSettings(**settings)))
+
+
+def training_job(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Train, keep history, save weights and fit; returns the loss per epoch."""
+    run_dir = _trained(spark, root, tr.TrainSettings(**settings))
+    return tr.epoch_loss_table(spark, run_dir).select("epoch", "loss")
+
+
+def training_history_tables(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Histograms of parameters and gradients at every step of a run."""
+    run_dir = _trained(spark, root, tr.TrainSettings(**settings))
+    parts = [
+        tr.history_histograms(spark, run_dir, kind).select(F.lit(kind).alias("kind"), "*")
+        for kind in ("parameter", "gradient")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def resume_training(
+    spark: SparkSession, root: str, stop_after: int = 100, **settings
+) -> DataFrame:
+    """Train until ``stop_after`` steps, stop, resume in the same folder; final weights."""
+    ensure_checkpoint_dir(spark)
+    run_dir = scratch_path(spark, "resumed-training")
+    emp = _employees(spark, root)
+    tr.train(spark, emp, run_dir, tr.TrainSettings(stop_after=stop_after, **settings))
+    tr.train(spark, emp, run_dir, tr.TrainSettings(**settings))
+    return tr.saved_weights(spark, run_dir)
