@@ -23,8 +23,12 @@ from ..operators import profile as prof
 from ..operators import reports as rep
 from ..sources import requests as req
 from ..sources import typed
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
+from ..streaming import daily as sdaily
+from ..streaming import requests as sreq
+from ..streaming import updates as supd
 from ..storage import checkpoint_base, ensure_checkpoint_dir, scratch_path
+from . import jobs
 from . import training as tr
 
 DEFAULT_MODEL = 1001
@@ -499,3 +503,97 @@ def resume_training(
     tr.train(spark, emp, run_dir, tr.TrainSettings(stop_after=stop_after, **settings))
     tr.train(spark, emp, run_dir, tr.TrainSettings(**settings))
     return tr.saved_weights(spark, run_dir)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+
+def streaming_apply_updates(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the feed into the current table; returns the table once caught up."""
+    out_dir = out_dir or scratch_path(spark, "streamed-current")
+    emp = _employees(spark, root)
+    supd.run_apply_updates(spark, emp, table_path(root, "employee_updates"), out_dir, max_files_per_trigger)
+    return supd.current_employees(spark, emp, out_dir)
+
+
+def streaming_department_stats(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Department figures of the streamed current table, refreshed every micro-batch."""
+    out_dir = out_dir or scratch_path(spark, "streamed-department-stats")
+    emp = _employees(spark, root)
+    supd.run_apply_updates(
+        spark, emp, table_path(root, "employee_updates"), out_dir, max_files_per_trigger,
+        keep_department_stats=True,
+    )
+    return supd.department_snapshot(supd.current_employees(spark, emp, out_dir))
+
+
+def streaming_score_requests(
+    spark: SparkSession,
+    root: str,
+    model_id: int = DEFAULT_MODEL,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, f"streamed-scores-{model_id}")
+    model = _model(spark, root, model_id)
+    sreq.run_score_requests(
+        spark, table_path(root, "scoring_requests"), model, out_dir, max_files_per_trigger
+    )
+    return sreq.streamed_scores(spark, out_dir)
+
+
+def streaming_request_counts(
+    spark: SparkSession,
+    root: str,
+    model_id: int = DEFAULT_MODEL,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, f"streamed-request-counts-{model_id}")
+    pre = _preprocessor(spark, root, model_id)
+    sreq.run_request_counts(
+        spark, table_path(root, "scoring_requests"), pre, out_dir, max_files_per_trigger
+    )
+    return sreq.streamed_counts(spark, out_dir)
+
+
+def streaming_daily_changes(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "streamed-daily-changes")
+    sdaily.run_daily_changes(spark, table_path(root, "employee_updates"), out_dir, max_files_per_trigger)
+    return sdaily.daily_changes(spark, out_dir)
+
+
+def streaming_daily_changes_watermarked(
+    spark: SparkSession,
+    root: str,
+    lateness: str = "3 days",
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "streamed-daily-changes-watermarked")
+    sdaily.run_daily_changes_watermarked(
+        spark, table_path(root, "employee_updates"), out_dir, lateness, max_files_per_trigger
+    )
+    return sdaily.closed_days(spark, out_dir)
+
+
+# --- jobs --------------------------------------------------------------------------
+
+
+def report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "reports")
+    return jobs.report_job(spark, _employees(spark, root), _demographics(spark, root), out_dir)
+
+
+def scoring_job(
+    spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, out_dir: str | None = None
+) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, f"scores-{model_id}")
+    model = _model(spark, root, model_id)
+    return jobs.scoring_job(spark, read_table(spark, root, "scoring_requests"), model, out_dir)
