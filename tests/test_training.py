@@ -104,3 +104,18 @@ def test_default_training_beats_base_rate(spark):
     losses = q.epoch_loss(spark, root).orderBy("epoch").collect()
     assert [r["epoch"] for r in losses] == list(range(100))
     assert [r["printed"] for r in losses].count(True) == 10
+
+
+def test_epoch_loss_equals_saved_model_loss_without_learning(spark, scratch):
+    root = data_root("sf0.001")
+    model = q._model(spark, root, 1001)
+    emp = spark.read.parquet(f"{root}/employees.parquet")
+    s = tr.TrainSettings(epochs=2, batches=1, lr=0.0, dropout=0.0, checkpoint_every=5)
+    tr.train(spark, emp, f"{scratch}/frozen", s, start=model)
+    losses = tr.epoch_loss_table(spark, f"{scratch}/frozen").collect()
+    expected = q.bce_loss(spark, root, 1001).collect()[0]["loss"]
+    assert len(losses) == 2
+    for r in losses:
+        assert r["loss"] == pytest.approx(expected, rel=1e-12)
+    saved = spark.read.parquet(f"{scratch}/frozen/epoch_loss").count()
+    assert saved == 2

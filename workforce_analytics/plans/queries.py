@@ -187,8 +187,18 @@ def _require_request_features(pre: feat.Preprocessor, model_id: int) -> None:
 
 
 def preprocess_new_rows(
-    spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, strict: bool = False
+    spark: SparkSession,
+    root: str,
+    model_id: int = DEFAULT_MODEL,
+    strict: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
+    """Feature vectors of valid requests with a saved model's stored fit.
+
+    Requests with a category the vocabulary lacks go to ``out_dir/quarantine``
+    with 'unseen:<column>=<value>' (when ``out_dir`` is given); with ``strict``
+    the first such value fails the job instead.
+    """
     pre = _preprocessor(spark, root, model_id)
     _require_request_features(pre, model_id)
     parsed = req.parse_requests(read_table(spark, root, "scoring_requests")).filter("valid")
@@ -197,7 +207,14 @@ def preprocess_new_rows(
         return parsed.select(
             "request_id", F.when(guard.isNull(), pre.vector()).alias("features")
         )
-    return parsed.filter(pre.unseen().isNull()).select("request_id", pre.vector().alias("features"))
+    judged = parsed.withColumn("unseen", pre.unseen())
+    if out_dir is not None:
+        judged.filter(F.col("unseen").isNotNull()).select(
+            "request_id", F.col("unseen").alias("reason")
+        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return judged.filter(F.col("unseen").isNull()).select(
+        "request_id", pre.vector().alias("features")
+    )
 
 
 def unseen_categories(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
