@@ -166,18 +166,6 @@ def ingest_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
     return req.parse_requests(read_table(spark, root, "scoring_requests"))
 
 
-def _request_reason(parsed: DataFrame, pre: feat.Preprocessor) -> DataFrame:
-    """Adds ``reject`` (ingest reason, else the first unseen category, else null)."""
-    unseen = [
-        F.when(
-            F.col(c).isNotNull() & pre.encode(c, F.col(c)).isNull(), F.lit(f"unseen:{c}")
-        )
-        for c in ("title", "department")
-        if c in pre.vocab
-    ]
-    return parsed.withColumn("reject", F.coalesce(F.col("reason"), *unseen))
-
-
 def _require_request_features(pre: feat.Preprocessor, model_id: int) -> None:
     missing = [c for c in pre.features if c not in req.REQUEST_FIELDS]
     if missing:
@@ -207,12 +195,12 @@ def preprocess_new_rows(
         return parsed.select(
             "request_id", F.when(guard.isNull(), pre.vector()).alias("features")
         )
-    judged = parsed.withColumn("unseen", pre.unseen())
+    checked = parsed.withColumn("unseen", pre.unseen())
     if out_dir is not None:
-        judged.filter(F.col("unseen").isNotNull()).select(
+        checked.filter(F.col("unseen").isNotNull()).select(
             "request_id", F.col("unseen").alias("reason")
         ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return judged.filter(F.col("unseen").isNull()).select(
+    return checked.filter(F.col("unseen").isNull()).select(
         "request_id", pre.vector().alias("features")
     )
 
@@ -243,7 +231,7 @@ def unseen_categories(spark: SparkSession, root: str, model_id: int = DEFAULT_MO
 
 def request_rejections(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     pre = _preprocessor(spark, root, model_id)
-    parsed = _request_reason(req.parse_requests(read_table(spark, root, "scoring_requests")), pre)
+    parsed = sreq.with_rejection(req.parse_requests(read_table(spark, root, "scoring_requests")), pre)
     return (
         parsed.filter(F.col("reject").isNotNull())
         .groupBy("channel", F.col("reject").alias("reason"))
