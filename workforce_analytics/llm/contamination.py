@@ -136,11 +136,12 @@ def find_benchmark_items(
 
     Returns the document's id, ``item_id``, ``share`` (of the item's windows that
     were found) and ``verbatim`` (false if numbers, names or units were changed).
+    Documents without an id are left out.
     The documents are read once per ``ITEMS_PER_PASS`` items, without a shuffle.
     """
     items = benchmark.select(F.col(item_id_col).cast("long").alias("i"), F.col(item_text_col).alias("t")).distinct()
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.dropna(subset=[id_col]).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def search(known: Benchmark):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

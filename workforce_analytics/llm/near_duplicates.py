@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialize
+from .blocks import in_block_pairs
 from .components import connected_components
 from .words import WordHasher
 
@@ -95,26 +96,6 @@ def spanning_forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) ->
     return found
 
 
-def _in_block_pairs(members: DataFrame, key: str, node: str) -> DataFrame:
-    """Deal members of groups with ``n`` rows into pairs of blocks, named by ``group``.
-
-    A group of one block forms one pair with itself.
-    """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.withColumn("_blocks", blocks).withColumn(
-        "_own", F.pmod(F.xxhash64(node), F.col("_blocks")).cast("int")
-    )
-    partner = F.when(F.col("_blocks") > 2, F.expr(
-        "filter(sequence(0, _blocks - 1), b -> b <> _own)"
-    )).otherwise(F.array(F.lit(0)))
-    return dealt.withColumn("_other", F.explode(partner)).withColumn(
-        "group",
-        F.when(F.col("_blocks") <= 2, F.xxhash64(key)).otherwise(
-            F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
-        ),
-    ).drop("_blocks", "_own", "_other")
-
-
 def _forests(members: DataFrame, node: str, data: str, search: Callable) -> DataFrame:
     """Links ``(a, b)`` found by ``search(list of data)`` within each ``group``."""
 
@@ -163,9 +144,10 @@ def near_duplicates(
     Words are compared with A to Z in lower case. Returns ``(id, n_shingles,
     component_id, kept)``: the size of the set, the smallest id reachable over
     links, and whether the document is that one. ``id_col`` must be a unique
-    whole number. Texts with fewer words than a shingle have one shingle.
+    whole number; rows without one are left out. Repeated rows are all returned.
+    Texts with fewer words than a shingle have one shingle.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("t"))
+    texts = docs.dropna(subset=[id_col]).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("t"))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -220,7 +202,7 @@ def near_duplicates(
         packed = np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), -1)
         return spanning_forest(len(packed), lambda i, others: estimate(packed[i], packed[others]) >= floor)
 
-    likely_links = _forests(_in_block_pairs(in_bands, "band", "id"), "id", "packed", likely)
+    likely_links = _forests(in_block_pairs(in_bands, "band", "id", BLOCK), "id", "packed", likely)
     candidates = materialize(connected_components(likely_links), "candidates")
 
     # Whole sets of the candidates decide.
@@ -256,7 +238,7 @@ def near_duplicates(
     sets = texts.join(grouped, "id").mapInPandas(
         whole_sets, "id long, component long, n long, shingles binary"
     )
-    links = _forests(_in_block_pairs(sets, "component", "id"), "id", "shingles", linked)
+    links = _forests(in_block_pairs(sets, "component", "id", BLOCK), "id", "shingles", linked)
     groups = connected_components(links)
     found = member.join(groups, member["first"] == groups["node"], "left")
     component = F.coalesce("component", "first")

@@ -54,7 +54,7 @@ def token_pieces(
                     start, end = end, end + capacity
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.dropna(subset=[id_col]).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInPandas(cut, PIECES)
 
 
@@ -121,8 +121,8 @@ def evolve(sizes: np.ndarray, population: list, capacity: int, generations: int,
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces ``(id, piece, length, ...)``."""
-    keys = ["id", "piece"]
+    """Add ``sequence_id`` and ``offset`` to pieces ``(row, length, ...)``; ``row`` is unique."""
+    keys = ["row"]
     open_pieces = pieces.filter(F.col("length") < capacity)
     shards = max(1, -(-open_pieces.count() // SHARD))
     dealt = open_pieces.select(*keys, "length", F.pmod(F.xxhash64(*keys), F.lit(shards)).alias("shard"))
@@ -156,9 +156,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     islands = dealt.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
     placed = (
         islands.groupBy("shard", "island")
-        .applyInPandas(evolve_island, "id long, piece int, length long, shard long, island int, bin long")
+        .applyInPandas(evolve_island, "row long, length long, shard long, island int, bin long")
         .groupBy("shard")
-        .applyInPandas(settle, "id long, piece int, sequence_id long, offset long")
+        .applyInPandas(settle, "row long, sequence_id long, offset long")
     )
     # A full piece is a sequence by itself; negative numbers keep the two kinds apart.
     alone = pieces.filter(F.col("length") >= capacity).select(
@@ -180,12 +180,12 @@ def pack_documents(
     Returns one row per piece: the document's id, ``piece`` from 0, ``start``
     (tokens of the document before it), ``length``, ``ids_crc32`` (checksum of
     its ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset`` in
-    it. Sequences are filled from 0 without gaps. ``id_col`` must be unique.
+    it. Sequences are filled from 0 without gaps. Rows without an id are left out;
+    repeated rows are all packed.
     """
-    pieces = materialize(
-        token_pieces(docs, id_col, text_col, tokenizer_file, capacity, end_id), "pieces"
-    )
-    return pack_pieces(pieces, capacity).withColumnRenamed("id", id_col)
+    pieces = token_pieces(docs, id_col, text_col, tokenizer_file, capacity, end_id)
+    numbered = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack_pieces(numbered, capacity).drop("row").withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -102,6 +102,10 @@ class WordHasher:
             starts, ends = self.spans(data)
             yield first, self.runs(data, starts, ends), np.searchsorted(starts, begins)
 
+    def word_runs(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each run of words."""
+        return self._words(words, starts, ends)
+
     def windows(self, words: np.ndarray, length: int) -> np.ndarray:
         """Hash of each run of ``length`` consecutive words; empty if there are fewer."""
         starts = np.arange(max(0, len(words) - length + 1))
