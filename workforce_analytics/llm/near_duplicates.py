@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialize
+from .bit_table import bit_table, maybe_in
 from .blocks import in_block_pairs
 from .components import connected_components
 from .words import WordHasher
@@ -235,7 +236,8 @@ def near_duplicates(
 
         return spanning_forest(len(sets), test)
 
-    sets = texts.join(grouped, "id").mapInPandas(
+    known = bit_table(candidates.select(F.xxhash64("node").alias("hash")), "hash")
+    sets = texts.filter(maybe_in(known, F.xxhash64("id"))).join(grouped, "id").mapInPandas(
         whole_sets, "id long, component long, n long, shingles binary"
     )
     links = _forests(in_block_pairs(sets, "component", "id", BLOCK), "id", "shingles", linked)

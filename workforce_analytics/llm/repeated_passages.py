@@ -30,13 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialize
+from .bit_table import bit_table, in_table
 from .blocks import in_block_pairs
 from .fm_index import FMIndex
 from .words import WordHasher
 
 GROUP = 10
 BLOCK = 8192
-TABLE_BITS = 26
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,22 +59,6 @@ def segments(words: np.ndarray, window: int, hasher: WordHasher) -> tuple[np.nda
     return anchors[starts], starts, np.diff(np.append(starts, len(anchors)))
 
 
-def bit_table(values: DataFrame, column: str) -> np.ndarray:
-    """Table with the bit of each value set; its size is fixed by ``TABLE_BITS``."""
-    slot = F.shiftrightunsigned(column, 64 - TABLE_BITS)
-    rows = values.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")
-    ).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return table
-
-
-def in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slot = values.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
-    return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50,
     keep_spacing: bool = False,
