@@ -58,11 +58,16 @@ def token_pieces(
     return texts.mapInPandas(cut, PIECES)
 
 
-def best_fit(sizes: np.ndarray, items: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
+def load(sizes: list[int], items: list[int]) -> int:
+    """Tokens in a bin."""
+    return sum([sizes[i] for i in items])
+
+
+def best_fit(sizes: list[int], items: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
     """Add items, largest first, each to the fullest bin that still takes it."""
-    room = sorted((capacity - int(sizes[b].sum()), i) for i, b in enumerate(bins))
-    for item in sorted(items, key=lambda i: -sizes[i]):
-        size = int(sizes[item])
+    room = sorted((capacity - load(sizes, b), i) for i, b in enumerate(bins))
+    for item in sorted(items, key=sizes.__getitem__, reverse=True):
+        size = sizes[item]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             left, target = room.pop(at)
@@ -70,15 +75,15 @@ def best_fit(sizes: np.ndarray, items: list[int], bins: list[list[int]], capacit
             left, target = capacity, len(bins)
             bins.append([])
         bins[target].append(item)
-        insort(room, (left - size, target))
+        if left > size:
+            insort(room, (left - size, target))
     return bins
 
 
-def crossover(sizes: np.ndarray, giver: list, taker: list, capacity: int, rng) -> list[list[int]]:
+def crossover(sizes: list[int], giver: list, taker: list, capacity: int, rng) -> list[list[int]]:
     """A child of ``taker`` with some of the fullest bins of ``giver``."""
-    fill = np.array([sizes[b].sum() for b in giver]) / capacity
-    chosen = np.flatnonzero(rng.random(len(giver)) < 0.5 * fill ** 8)
-    given = [list(giver[i]) for i in chosen]
+    fill = np.array([load(sizes, b) for b in giver]) / capacity
+    given = [list(giver[i]) for i in np.flatnonzero(rng.random(len(giver)) < 0.5 * fill ** 8)]
     taken = {item for b in given for item in b}
     kept, displaced = [], []
     for b in taker:
@@ -87,37 +92,37 @@ def crossover(sizes: np.ndarray, giver: list, taker: list, capacity: int, rng) -
         else:
             displaced += [i for i in b if i not in taken]
     # Poorly filled bins are opened again, so the child can improve on both.
-    kept.sort(key=lambda b: -sizes[b].sum())
+    kept.sort(key=lambda b: -load(sizes, b))
     for _ in range(min(len(kept), 1 + len(kept) // 20)):
         displaced += kept.pop()
     return best_fit(sizes, displaced, given + kept, capacity)
 
 
-def fitness(sizes: np.ndarray, bins: list[list[int]], capacity: int) -> tuple[int, float]:
+def fitness(sizes: list[int], bins: list[list[int]], capacity: int) -> tuple[int, float]:
     """Fewer bins first, then unevenly filled ones, which leave room to improve."""
-    return -len(bins), sum((float(sizes[b].sum()) / capacity) ** 2 for b in bins)
+    return -len(bins), sum([(load(sizes, b) / capacity) ** 2 for b in bins])
 
 
-def evolve(sizes: np.ndarray, population: list, capacity: int, generations: int, seed: int) -> list[list[int]]:
-    """The best packing after some generations; ``population`` may be empty."""
+def evolve(sizes: list[int], elites: list, capacity: int, generations: int, seed: int) -> list[list[int]]:
+    """The best packing after some generations; ``elites`` may be empty."""
     rng = np.random.default_rng(seed)
-    least = -(-int(sizes.sum()) // capacity)
-    population = list(population) or [best_fit(sizes, list(range(len(sizes))), [], capacity)]
-    while len(population) < 4:
-        noisy = sizes * rng.uniform(0.8, 1.0, len(sizes))
-        order = [int(i) for i in np.argsort(-noisy)]
-        bins: list[list[int]] = []
-        for start in range(0, len(order), max(1, len(order) // 8)):
-            bins = best_fit(sizes, order[start:start + max(1, len(order) // 8)], bins, capacity)
-        population.append(bins)
+    least = -(-sum(sizes) // capacity)
+    packings = list(elites) or [best_fit(sizes, list(range(len(sizes))), [], capacity)]
+    if not elites:
+        for _ in range(2):
+            bins: list[list[int]] = []
+            for part in np.array_split(rng.permutation(len(sizes)), 8):
+                bins = best_fit(sizes, part.tolist(), bins, capacity)
+            packings.append(bins)
+    ranked = [(fitness(sizes, p, capacity), p) for p in packings]
     for _ in range(generations):
-        population.sort(key=lambda p: fitness(sizes, p, capacity), reverse=True)
-        if len(population[0]) == least:
+        ranked.sort(key=lambda r: r[0], reverse=True)
+        if -ranked[0][0][0] == least:
             break
-        a, b, c = population[:3]
-        population = [a, b, crossover(sizes, b, a, capacity, rng), crossover(sizes, a, b, capacity, rng),
-                      crossover(sizes, c, a, capacity, rng)]
-    return max(population, key=lambda p: fitness(sizes, p, capacity))
+        a, b, c = (p for _, p in (ranked * 3)[:3])
+        children = [crossover(sizes, x, y, capacity, rng) for x, y in ((b, a), (a, b), (c, a))]
+        ranked = ranked[:2] + [(fitness(sizes, p, capacity), p) for p in children]
+    return max(ranked, key=lambda r: r[0])[1]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -133,22 +138,21 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     def evolve_island(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(keys, ignore_index=True)
         seed = int(rows["shard"][0]) * ISLANDS + int(rows["island"][0])
-        packed = evolve(rows["length"].to_numpy(), [], capacity, GENERATIONS, seed)
-        rows["bin"] = 0
-        for number, items in enumerate(packed):
-            rows.loc[items, "bin"] = number
-        return rows
+        packed = evolve(rows["length"].tolist(), [], capacity, GENERATIONS, seed)
+        number = np.empty(len(rows), np.int64)
+        number[[i for b in packed for i in b]] = np.repeat(np.arange(len(packed)), [len(b) for b in packed])
+        return rows.assign(bin=number)
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         """The islands' elites meet, evolve on, and the best packing is laid out."""
         wide = rows.pivot_table(index=[*keys, "length"], columns="island", values="bin").reset_index()
         elites = [bins_of(wide, island) for island in range(ISLANDS)]
-        sizes = wide["length"].to_numpy()
+        sizes = wide["length"].tolist()
         packed = evolve(sizes, elites, capacity, GENERATIONS, int(rows["shard"].iloc[0]))
         order = [i for items in packed for i in items]
         out = wide.loc[order, keys].reset_index(drop=True)
         out["bin"] = np.repeat(np.arange(len(packed)), [len(b) for b in packed])
-        length = pd.Series(sizes[order])
+        length = wide["length"][order].reset_index(drop=True)
         out["offset"] = length.groupby(out["bin"]).cumsum() - length
         out["sequence_id"] = int(rows["shard"].iloc[0]) * 2 * SHARD * 4 + out["bin"]
         return out[[*keys, "sequence_id", "offset"]]
