@@ -21,3 +21,15 @@ CASES = [
 def test_report_matches_sql(spark, scale, name, query, sql):
     root = data_root(scale)
     assert_same_rows(rows_of(query(spark, root)), duck_rows(duck(root), sql))
+
+
+def test_mean_of_cents_is_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from workforce_analytics.functions.expressions import cents, mean_of_cents
+
+    rows = spark.range(20_001).select(F.when(F.col("id") < 10_000, 1.01).otherwise(1.0).alias("v"))
+    assert rows.agg(mean_of_cents(cents(F.col("v")))).first()[0] == 1.0
+    pair = spark.createDataFrame([(-1.01,), (-1.0,)], "v double")
+    assert pair.agg(mean_of_cents(cents(F.col("v")))).first()[0] == -1.01
+    assert pair.filter("false").agg(mean_of_cents(cents(F.col("v")))).first()[0] is None

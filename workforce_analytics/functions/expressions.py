@@ -63,10 +63,13 @@ def cents(rounded: Column) -> Column:
 
 def mean_of_cents(cents_col: Column) -> Column:
     """Exact mean of cent amounts, divided once and rounded half-up to 2 places."""
-    total = F.sum(cents_col)
-    n = F.count(cents_col)
-    mean = total.cast("decimal(38,0)") / F.when(n > 0, n).cast("decimal(38,0)") / F.lit(100)
-    return F.round(mean, 2).cast("double")
+    total = F.sum(cents_col).cast("decimal(36,0)")
+    n = F.count(cents_col).cast("decimal(18,0)")
+    # Whole numbers throughout, so that no quotient is rounded twice.
+    twice = F.when(n > 0, n * 2)
+    doubled = F.abs(total) * 2 + n
+    mean = F.round((doubled - doubled % twice) / twice, 0).cast("double")
+    return F.signum(total.cast("double")) * mean / 100
 
 
 def log_bucket(value: Column) -> Column:

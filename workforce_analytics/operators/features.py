@@ -193,7 +193,7 @@ def feature_vectors(rows: DataFrame, pre: Preprocessor) -> DataFrame:
     vec = pre.vector()
     return rows.select(
         "employee_id",
-        F.when(guard.isNull(), vec).otherwise(vec).alias("features"),
+        F.when(guard.isNull(), vec).alias("features"),
         F.col("attrition").cast("double").alias("label"),
     )
 

@@ -180,6 +180,14 @@ def analyze(employees: DataFrame, demographics: DataFrame, persist: bool = False
     )
 
 
+BUILDERS = {
+    "department_stats": department_stats,
+    "salary_distribution": lambda profile: salary_distribution(salary_quartiles(profile)),
+    "attrition_risk": lambda profile: attrition_risk(risk_flags(profile)),
+    "demographic_breakdown": demographic_breakdown,
+}
+
+
 def approx_quartile_edges(profile: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate salary quartile cut points (Greenwald-Khanna summaries).
 

@@ -49,12 +49,20 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest and keys -------------------------------------------------------
 
 
-def typed_employees(spark: SparkSession, root: str) -> DataFrame:
-    return typed.typed_employees(_employees(spark, root)).valid
+def typed_employees(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Valid employee rows; the others go to ``out_dir/quarantine`` with the failing column."""
+    rows = typed.typed_employees(_employees(spark, root))
+    out_dir = out_dir or scratch_path(spark, "typed-employees")
+    rows.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return rows.valid
 
 
-def typed_demographics(spark: SparkSession, root: str) -> DataFrame:
-    return typed.typed_demographics(_demographics(spark, root)).valid
+def typed_demographics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Valid survey rows; the others go to ``out_dir/quarantine`` with the failing column."""
+    rows = typed.typed_demographics(_demographics(spark, root))
+    out_dir = out_dir or scratch_path(spark, "typed-demographics")
+    rows.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return rows.valid
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +119,7 @@ def demographic_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def report_preview(
     spark: SparkSession, root: str, report: str = "department_stats", limit: int = 20
 ) -> DataFrame:
-    reports = rep.analyze(_employees(spark, root), _demographics(spark, root))
-    chosen = dict(reports.items())[report]
+    chosen = rep.BUILDERS[report](_profile(spark, root))
     return rep.report_preview(chosen, rep.REPORT_KEYS[report], limit)
 
 
@@ -162,8 +169,14 @@ def _preprocessor(spark: SparkSession, root: str, model_id: int) -> feat.Preproc
     return feat.load_preprocessor(read_table(spark, root, "model_preprocessors"), model_id)
 
 
-def ingest_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
-    return req.parse_requests(read_table(spark, root, "scoring_requests"))
+def ingest_scoring_requests(
+    spark: SparkSession, root: str, out_dir: str | None = None
+) -> DataFrame:
+    """Typed requests; invalid ones also go to ``out_dir/quarantine`` with their reason."""
+    parsed = req.parse_requests(read_table(spark, root, "scoring_requests"))
+    out_dir = out_dir or scratch_path(spark, "ingest-requests")
+    parsed.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return parsed
 
 
 def _require_request_features(pre: feat.Preprocessor, model_id: int) -> None:
@@ -184,7 +197,7 @@ def preprocess_new_rows(
     """Feature vectors of valid requests with a saved model's stored fit.
 
     Requests with a category the vocabulary lacks go to ``out_dir/quarantine``
-    with 'unseen:<column>=<value>' (when ``out_dir`` is given); with ``strict``
+    with 'unseen:<column>=<value>' (by default a scratch folder); with ``strict``
     the first such value fails the job instead.
     """
     pre = _preprocessor(spark, root, model_id)
@@ -196,10 +209,10 @@ def preprocess_new_rows(
             "request_id", F.when(guard.isNull(), pre.vector()).alias("features")
         )
     checked = parsed.withColumn("unseen", pre.unseen())
-    if out_dir is not None:
-        checked.filter(F.col("unseen").isNotNull()).select(
-            "request_id", F.col("unseen").alias("reason")
-        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or scratch_path(spark, "preprocess-new-rows")
+    checked.filter(F.col("unseen").isNotNull()).select(
+        "request_id", F.col("unseen").alias("reason")
+    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return checked.filter(F.col("unseen").isNull()).select(
         "request_id", pre.vector().alias("features")
     )
@@ -326,14 +339,12 @@ def compare_models_loss(spark: SparkSession, root: str) -> DataFrame:
     weights = read_table(spark, root, "model_weights")
     pres = read_table(spark, root, "model_preprocessors")
     emp = _employees(spark, root)
-    ids = [r["model_id"] for r in weights.select("model_id").distinct().limit(10_001).collect()]
-    if len(ids) > 10_000:
-        raise ValueError("more than 10,000 saved models")
+    ids = [r["model_id"] for r in weights.select("model_id").distinct().collect()]
     parts = []
     for model_id in sorted(ids):
         try:
             model = mdl.load_model(weights, pres, model_id)
-        except ValueError:
+        except mdl.ShapeMismatchError:
             continue
         if any(c not in emp.columns for c in model.pre.features):
             continue
