@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..storage import materialize
+
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
 CHUNK = 1 << 18
@@ -65,7 +67,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 100) -> Non
         "id", F.coalesce("uri", F.lit("")).alias("uri"),
         F.coalesce("payload", F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
-    keys = pages.filter(F.length("payload") >= revisit_bytes).select("id", "digest")
+    # Written once, so that finding the copies reads payloads a single time.
+    keys = materialize(pages.filter(F.length("payload") >= revisit_bytes).select("id", "digest"), "payload-digests")
     firsts = keys.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     revisits = keys.join(firsts, "digest").filter("id <> first").select("id", "first")
 
