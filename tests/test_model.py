@@ -103,6 +103,21 @@ def test_batch_gradient_matches_finite_differences(spark):
         assert abs(fd - grad[i]) <= 1e-5 * max(abs(fd), 1e-4), (i, fd, grad[i])
 
 
+def test_gradients_of_many_partitions_are_added_on_executors(spark):
+    root = data_root("sf0.001")
+    model = mdl.load_model(
+        spark.read.parquet(f"{root}/model_weights.parquet"),
+        spark.read.parquet(f"{root}/model_preprocessors.parquet"), 1001,
+    )
+    rows = mdl.labelled_vectors(spark.read.parquet(f"{root}/employees.parquet"), model)
+    n, loss, grad = mdl.combine_gradients(mdl.gradient_sums(rows.coalesce(1), model.params, 4), 1)
+    split = mdl.gradient_sums(rows.repartition(mdl.FAN_IN + 6), model.params, 4)
+    many = mdl.combine_gradients(split, mdl.FAN_IN + 6)
+    assert many[0] == n
+    np.testing.assert_allclose(many[1], loss, rtol=1e-9)
+    np.testing.assert_allclose(many[2], grad, rtol=1e-6, atol=1e-9)
+
+
 def test_adam_first_step(spark):
     root = data_root("sf0.001")
     grads = {

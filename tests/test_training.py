@@ -52,6 +52,26 @@ def test_epoch_batches_by_size_and_count(spark):
     assert len(set(order)) > 1, "membership should change between epochs"
 
 
+@pytest.mark.parametrize("cut", [(2, None), (3, None), (20, None), (None, 5), (None, 100)])
+def test_bounds_select_the_assigned_batches(spark, cut):
+    keyed = bt.keyed_rows(feat.training_rows(small_employees(spark)))
+    assigned = {}
+    for r in bt.assign_batches(keyed, 3, 7, *cut).collect():
+        assigned.setdefault((r["epoch"], r["batch"]), []).append(r["_order"])
+    bounds = bt.batch_bounds(keyed, 3, 7, *cut)
+    assert [b[:2] for b in bounds] == sorted(assigned)
+    for epoch, batch, before, last, rows in bounds:
+        orders = assigned[epoch, batch]
+        assert last == max(orders) and rows == len(orders)
+        assert (before is None) == (batch == 0)
+        assert before is None or before == max(assigned[epoch, batch - 1])
+
+
+def test_no_rows_have_no_batches(spark):
+    keyed = bt.keyed_rows(feat.training_rows(small_employees(spark).limit(0)))
+    assert bt.batch_bounds(keyed, 3, 7) == []
+
+
 def test_batches_do_not_depend_on_partitioning(spark):
     emp = small_employees(spark)
     a = bt.assign_batches(bt.keyed_rows(feat.training_rows(emp.repartition(1))), 3, 9, 2, None)

@@ -193,6 +193,9 @@ def bce_summary(scored: DataFrame, model_id: int) -> DataFrame:
 
 # --- gradients ---------------------------------------------------------------
 
+# Partitions whose gradient sums are added up at once.
+FAN_IN = 64
+
 GRAD_SCHEMA = T.StructType(
     [
         T.StructField("part", T.LongType()),
@@ -256,11 +259,25 @@ def gradient_sums(
     ).mapInPandas(per_partition, GRAD_SCHEMA)
 
 
-def combine_gradients(sums: DataFrame) -> tuple[int, float, np.ndarray]:
-    """Total rows, loss sum and gradient; partitions added in partition order.
+def _add_sums(part: pd.DataFrame) -> pd.DataFrame:
+    part = part.sort_values("part")
+    return pd.DataFrame({
+        "part": part["group"].iloc[:1], "rows": part["rows"].sum(), "loss_sum": part["loss_sum"].sum(),
+        "grad": [np.stack(part["grad"].to_numpy()).sum(axis=0).tolist()],
+    })
+
+
+def combine_gradients(sums: DataFrame, partitions: int) -> tuple[int, float, np.ndarray]:
+    """Total rows, loss sum and gradient of ``gradient_sums`` over so many partitions.
 
-    Brings one model-sized row per partition to the driver.
+    Executors add up ``FAN_IN`` neighbouring partitions at a time until at most
+    ``FAN_IN`` model-sized rows are left for the driver. Sums are always added in
+    partition order.
     """
+    while partitions > FAN_IN:
+        grouped = sums.withColumn("group", F.floor(F.col("part") / FAN_IN)).groupBy("group")
+        sums = grouped.applyInPandas(_add_sums, GRAD_SCHEMA)
+        partitions = -(-partitions // FAN_IN)
     parts = sorted(sums.collect(), key=lambda r: r["part"])
     n = sum(int(r["rows"]) for r in parts)
     loss = 0.0
@@ -286,14 +303,10 @@ def labelled_vectors(employees: DataFrame, model: SavedModel) -> DataFrame:
 
 def batch_gradient(employees: DataFrame, model: SavedModel) -> tuple[int, float, np.ndarray]:
     """Mean loss gradient over all labelled rows with dropout off."""
+    rows = labelled_vectors(employees, model)
     n, loss, grad = combine_gradients(
-        gradient_sums(labelled_vectors(employees, model), model.params, model.input_size)
+        gradient_sums(rows, model.params, model.input_size), rows.rdd.getNumPartitions()
     )
     if n == 0:
         return 0, float("nan"), np.zeros_like(model.params)
     return n, loss / n, grad / n
-
-
-def tensor_values(df: DataFrame, value_col: str) -> DataFrame:
-    """Ensures the per-tensor id columns for histogram and summary queries."""
-    return df.select("param", F.col(value_col).alias("value"))
