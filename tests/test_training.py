@@ -86,15 +86,15 @@ def test_training_is_reproducible_and_resumes(spark, scratch):
     one = tr.train(spark, emp.repartition(1), f"{scratch}/t1", s).params
     many = tr.train(spark, emp.repartition(7), f"{scratch}/t7", s).params
     assert np.allclose(one, many, rtol=1e-9, atol=1e-15)
-    stopped = tr.TrainSettings(epochs=3, checkpoint_every=2, reduce_buckets=4, stop_after=2)
+    stopped = tr.TrainSettings(epochs=3, checkpoint_every=2, reduce_buckets=4, stop_after=3)
     partial = tr.train(spark, emp.repartition(3), f"{scratch}/tr", stopped)
-    assert partial.steps == 2
+    assert partial.steps == 3
     resumed = tr.train(spark, emp.repartition(3), f"{scratch}/tr", s)
     assert resumed.steps == 6
     assert np.allclose(resumed.params, one, rtol=1e-9, atol=1e-15)
     losses = tr.step_losses(spark, f"{scratch}/tr").collect()
     assert sorted(r["step"] for r in losses) == list(range(1, 7))
-    hist = tr.history_histograms(spark, f"{scratch}/tr", "gradient")
+    hist = tr.histograms(spark, f"{scratch}/tr").filter("kind = 'gradient'")
     per_step = hist.groupBy("step").agg(F.sum("count").alias("n")).collect()
     assert sorted(r["step"] for r in per_step) == list(range(1, 7))
     assert {r["n"] for r in per_step} == {N.n_params(4)}
@@ -139,3 +139,39 @@ def test_epoch_loss_equals_saved_model_loss_without_learning(spark, scratch):
         assert r["loss"] == pytest.approx(expected, rel=1e-12)
     saved = spark.read.parquet(f"{scratch}/frozen/epoch_loss").count()
     assert saved == 2
+
+
+def test_failed_step_keeps_the_steps_before_it(spark, scratch, monkeypatch):
+    s = tr.TrainSettings(epochs=3, checkpoint_every=20, reduce_buckets=2)
+    whole = tr.train(spark, small_employees(spark), f"{scratch}/whole", s)
+    sums, calls = tr.mdl.gradient_sums, []
+
+    def fails_once(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise RuntimeError("executors lost")
+        return sums(*args)
+
+    monkeypatch.setattr(tr.mdl, "gradient_sums", fails_once)
+    with pytest.raises(RuntimeError):
+        tr.train(spark, small_employees(spark), f"{scratch}/failed", s)
+    resumed = tr.train(spark, small_employees(spark), f"{scratch}/failed", s)
+    assert len(calls) == 7, "three steps, the failed one and the last three"
+    assert np.allclose(resumed.params, whole.params, rtol=1e-9, atol=1e-15)
+
+
+def test_retrained_model_scores_the_requests(spark, scratch):
+    root, out = data_root("sf0.001"), f"{scratch}/retrained"
+    scores = {r["request_id"]: r["probability"] for r in
+              q.retrain_and_score_job(spark, root, out, epochs=1).collect()}
+    parsed = q.ingest_scoring_requests(spark, root)
+    pre = feat.fit(feat.training_rows(spark.read.parquet(f"{root}/employees.parquet")))
+    known = parsed.filter("valid").filter(pre.unseen().isNull())
+    data = known.select("request_id", pre.vector().alias("x")).toPandas()
+    result = tr.train(spark, spark.read.parquet(f"{root}/employees.parquet"), f"{scratch}/same", tr.TrainSettings(epochs=1))
+    expected = N.predict(np.stack(data.x.to_numpy()), result.params)
+    assert set(scores) == set(data.request_id)
+    assert np.allclose([scores[i] for i in data.request_id], expected, rtol=1e-9)
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("request_id").distinct().count()
+    assert quarantined == parsed.count() - len(scores)
+    assert spark.read.parquet(f"{out}/histograms").select("kind", "step").distinct().count() == 4

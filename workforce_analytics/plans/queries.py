@@ -493,20 +493,41 @@ def epoch_loss(spark: SparkSession, root: str, **settings) -> DataFrame:
     return tr.epoch_loss_table(spark, _trained(spark, root, tr.TrainSettings(**settings)))
 
 
-def training_job(spark: SparkSession, root: str, **settings) -> DataFrame:
-    """Train, keep history, save weights and fit; returns the loss per epoch."""
+def training_job(
+    spark: SparkSession, root: str, out_dir: str | None = None, **settings
+) -> DataFrame:
+    """Train, keep history, save weights and fit; returns the loss per epoch.
+
+    With ``out_dir`` the model, loss and histogram tables are also written there.
+    """
     run_dir = _trained(spark, root, tr.TrainSettings(**settings))
+    if out_dir:
+        tr.publish(spark, run_dir, out_dir)
     return tr.epoch_loss_table(spark, run_dir).select("epoch", "loss")
 
 
+def retrain_and_score_job(
+    spark: SparkSession, root: str, out_dir: str | None = None, **settings
+) -> DataFrame:
+    """Train on the labelled employees, then score the requests with the saved model.
+
+    The model's tables, the scores and the requests that cannot be scored are
+    written to ``out_dir``; the model is read back from there before it scores.
+    """
+    out_dir = out_dir or scratch_path(spark, "retrained-scores")
+    training_job(spark, root, out_dir, **settings)
+    model = mdl.load_model(
+        spark.read.parquet(f"{out_dir}/model_weights"),
+        spark.read.parquet(f"{out_dir}/model_preprocessors"),
+        tr.MODEL_ID,
+    )
+    return jobs.scoring_job(spark, read_table(spark, root, "scoring_requests"), model, out_dir)
+
+
 def training_history_tables(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Histograms of parameters and gradients at every step of a run."""
     run_dir = _trained(spark, root, tr.TrainSettings(**settings))
-    parts = [
-        tr.history_histograms(spark, run_dir, kind).select(F.lit(kind).alias("kind"), "*")
-        for kind in ("parameter", "gradient")
-    ]
-    return parts[0].unionByName(parts[1])
+    return tr.histograms(spark, run_dir)
 
 
 def resume_training(
