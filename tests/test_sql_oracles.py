@@ -7,6 +7,7 @@ from workforce_analytics.operators import changefeed as cf
 from workforce_analytics.operators import features as feat
 from workforce_analytics.operators import history as hist
 from workforce_analytics.operators import profile as prof
+from workforce_analytics.operators import timeline as tl
 from workforce_analytics.plans import queries as q
 from workforce_analytics.sources import typed
 
@@ -27,6 +28,9 @@ CASES = [
     ("dedupe_updates", q.dedupe_updates, cf.DEDUPE_UPDATES_SQL),
     ("apply_employee_updates", q.apply_employee_updates, cf.APPLY_EMPLOYEE_UPDATES_SQL),
     ("late_arrivals", q.late_arrivals, cf.LATE_ARRIVALS_SQL),
+    ("employee_history", q.employee_history, tl.EMPLOYEE_HISTORY_SQL),
+    ("workforce_by_month", q.workforce_by_month, tl.WORKFORCE_BY_MONTH_SQL),
+    ("retention_curve", q.retention_curve, tl.RETENTION_CURVE_SQL),
     ("most_changed_employees", q.most_changed_employees, cf.MOST_CHANGED_EMPLOYEES_SQL),
 ]
 
@@ -38,6 +42,20 @@ def test_query_matches_sql(spark, scale, name, query, sql):
     assert_same_rows(rows_of(query(spark, root), 6), duck_rows(duck(root), sql, 6))
 
 
+def test_short_time_spans_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(cf, "ROWS_PER_SPAN", 5)
+    root = data_root("odd")
+    for query, sql in ((q.employee_history, tl.EMPLOYEE_HISTORY_SQL), (q.late_arrivals, cf.LATE_ARRIVALS_SQL)):
+        assert_same_rows(rows_of(query(spark, root)), duck_rows(duck(root), sql))
+
+
+def test_no_changes_give_no_months(spark):
+    none = q._updates(spark, data_root("odd")).limit(0)
+    history = tl.employee_history(q._employees(spark, data_root("odd")), none)
+    assert history.count() > 0
+    assert tl.workforce_by_month(history, none).count() == 0
+
+
 def test_approximate_queries_are_within_bounds(spark):
     root = data_root("odd")
     con = duck(root)

@@ -17,6 +17,8 @@ PAYLOAD = EMPLOYEE_COLUMNS  # salary, title, department, tenure, attrition
 CURRENT_COLUMNS = ["employee_id", *PAYLOAD, "last_changed_at", "last_update_id"]
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
+# Rows of the whole feed in one span of time, on average.
+ROWS_PER_SPAN = 1_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -94,16 +96,23 @@ def apply_updates(employees: DataFrame, updates: DataFrame) -> DataFrame:
     return current_from_winners(employees, feed_winners(updates))
 
 
-def late_arrivals(updates: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+def span_width(updates: DataFrame, micros: Column) -> int:
+    """Width of equal time spans holding about ``ROWS_PER_SPAN`` rows of the feed each."""
+    rows, first, last = updates.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    return (last - first) // -(-rows // ROWS_PER_SPAN) + 1 if rows else 1
+
+
+def late_arrivals(updates: DataFrame) -> DataFrame:
     """Rows that arrived after a newer change of the same employee had arrived.
 
     A row is late when some earlier-ingested row of its employee has a later
     changed_at, i.e. when the running maximum of changed_at over strictly
-    earlier ingested_at exceeds its own. The running maximum is split by
-    ingestion day so the hot employee is spread over many tasks: one window
-    per (employee, day) inside the day, and a prefix maximum over the small
-    per-(employee, day) table for earlier days.
+    earlier ingested_at exceeds its own. The running maximum is split by spans
+    of ingestion time, more of them in a larger feed, so the hot employee is
+    spread over many tasks: one window per (employee, span) inside the span, and
+    a prefix maximum over the small per-(employee, span) table for earlier ones.
     """
+    width = span_width(updates, F.unix_micros("ingested_at"))
     d = dedupe_updates(updates).select(
         "update_id",
         "employee_id",
@@ -111,20 +120,20 @@ def late_arrivals(updates: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> Da
         "ingested_at",
         F.unix_micros("changed_at").alias("_chg"),
         F.unix_micros("ingested_at").alias("_ing"),
-    ).withColumn("_bucket", F.floor(F.col("_ing") / F.lit(bucket_micros)))
-    within = Window.partitionBy("employee_id", "_bucket").orderBy("_ing").rangeBetween(
+    ).withColumn("_span", F.floor(F.col("_ing") / F.lit(width)))
+    within = Window.partitionBy("employee_id", "_span").orderBy("_ing").rangeBetween(
         Window.unboundedPreceding, -1
     )
     d = d.withColumn("_prior_in", F.max("_chg").over(within))
-    days = d.groupBy("employee_id", "_bucket").agg(F.max("_chg").alias("_day_max"))
-    earlier = Window.partitionBy("employee_id").orderBy("_bucket").rowsBetween(
+    spans = d.groupBy("employee_id", "_span").agg(F.max("_chg").alias("_span_max"))
+    earlier = Window.partitionBy("employee_id").orderBy("_span").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    days = days.select(
-        "employee_id", "_bucket", F.max("_day_max").over(earlier).alias("_prior_days")
+    spans = spans.select(
+        "employee_id", "_span", F.max("_span_max").over(earlier).alias("_prior_spans")
     )
-    j = d.join(days, ["employee_id", "_bucket"])
-    prior = F.greatest(F.col("_prior_in"), F.col("_prior_days"))
+    j = d.join(spans, ["employee_id", "_span"])
+    prior = F.greatest(F.col("_prior_in"), F.col("_prior_spans"))
     return j.filter(prior > F.col("_chg")).select(
         "update_id",
         "employee_id",

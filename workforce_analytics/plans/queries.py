@@ -21,6 +21,7 @@ from ..operators import history as hist
 from ..operators import model as mdl
 from ..operators import profile as prof
 from ..operators import reports as rep
+from ..operators import timeline as tl
 from ..sources import requests as req
 from ..sources import typed
 from ..sources.tables import read_table, table_path
@@ -420,6 +421,21 @@ def apply_employee_updates(
     return _write_table(current, out_dir)
 
 
+def employee_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every employee record with the time span in which it held; returns that table."""
+    history = tl.employee_history(_employees(spark, root), _updates(spark, root))
+    return _write_table(history, out_dir or scratch_path(spark, "employee-history"))
+
+
+def workforce_by_month(spark: SparkSession, root: str) -> DataFrame:
+    updates = _updates(spark, root)
+    return tl.workforce_by_month(tl.employee_history(_employees(spark, root), updates), updates)
+
+
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    return tl.retention_curve(_employees(spark, root))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return cf.late_arrivals(_updates(spark, root))
 
