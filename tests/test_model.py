@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from workforce_analytics.functions import network as N
+from workforce_analytics.operators import features as feat
 from workforce_analytics.operators import model as mdl
 from workforce_analytics.plans import queries as q
 
@@ -169,3 +171,17 @@ def test_score_new_employees(spark):
             spark, root, 1001,
             [{"salary": 1, "title": "Engineer", "department": "Legal", "tenure": 1}],
         ).collect()
+
+
+def test_long_vocabulary_encodes_and_reports_unseen_values(spark):
+    rows = spark.range(120_000).select(
+        F.col("id").alias("employee_id"), F.lit(1.0).alias("salary"),
+        F.format_string("title %06d", "id").alias("title"), F.lit("IT").alias("department"),
+        F.lit(2.0).alias("tenure"), F.lit(0).alias("attrition"),
+    )
+    pre = feat.fit(rows)
+    assert feat.label_encode(rows, pre).filter("title <> employee_id OR title IS NULL").count() == 0
+    other = rows.limit(2).withColumn("title", F.when(F.col("employee_id") == 0, "Astronaut"))
+    assert [r[0] for r in other.orderBy("employee_id").select(pre.unseen()).collect()] == ["unseen:title=Astronaut", None]
+    with pytest.raises(Exception, match="Astronaut"):
+        feat.feature_vectors(other, pre).collect()

@@ -1,15 +1,17 @@
 """Feature preparation: label vocabularies, standard scaling, feature vectors.
 
-A fitted preprocessor is small (a few category codes and two means and
-scales), so it is fitted with one aggregation pass, brought to the driver with
-its size checked, and applied as literal expressions: encoding and scaling a
-table is then a plain projection with no shuffle or join.
+A fitted preprocessor (category codes, means and scales) is part of the model:
+it is fitted with one aggregation pass, held by the driver and sent to the
+tasks. Encoding and scaling a table is then a projection with no shuffle or
+join. Short vocabularies are applied as literals, longer ones as a hash lookup
+on Arrow batches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,16 +21,22 @@ CATEGORY_COLUMNS = ["title", "department"]
 NUMERIC_COLUMNS = ["salary", "tenure"]
 TRAINING_COLUMNS = ["employee_id", "salary", "title", "department", "tenure", "attrition"]
 
-# Largest vocabulary or scaler table brought to the driver as literals.
-MAX_LITERAL_ENTRIES = 100_000
+# A literal map is searched entry by entry, so longer vocabularies are hashed.
+LITERAL_ENTRIES = 100
 
 
 class UnseenCategoryError(ValueError):
     """A category value that the fitted vocabulary does not hold."""
 
 
-class OversizedFitError(ValueError):
-    """A fitted table too large to apply as literals."""
+def _hashed_codes(mapping: dict[str, int]):
+    """A function of a text column that gives its codes, null when unseen."""
+    codes = pd.Series(mapping, dtype="Int32")
+
+    def look_up(values: pd.Series) -> pd.Series:
+        return values.map(codes)
+
+    return F.pandas_udf(look_up, "int")
 
 
 @dataclass
@@ -47,6 +55,8 @@ class Preprocessor:
         mapping = self.vocab[column]
         if not mapping:
             return F.lit(None).cast("int")
+        if len(mapping) > LITERAL_ENTRIES:
+            return _hashed_codes(mapping)(value)
         pairs = []
         for k, v in sorted(mapping.items()):
             pairs += [F.lit(k), F.lit(v)]
@@ -141,20 +151,13 @@ def scaler_stats(rows: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataF
     ).select("s.column_name", "s.mean", "s.scale")
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise OversizedFitError(f"{what} has more than {limit} entries")
-    return rows
-
-
 def fit(rows: DataFrame, features: list[str] = FEATURE_ORDER) -> Preprocessor:
     """Fit vocabularies and scalers on ``rows`` (already filtered to training rows)."""
     cats = [c for c in features if c in CATEGORY_COLUMNS]
     nums = [c for c in features if c not in CATEGORY_COLUMNS]
     pre = Preprocessor(list(features), {c: {} for c in cats}, {})
     if cats:
-        for r in _bounded_collect(label_vocabulary(rows, cats), MAX_LITERAL_ENTRIES, "vocabulary"):
+        for r in label_vocabulary(rows, cats).collect():
             pre.vocab[r["column_name"]][r["value"]] = int(r["code"])
     if nums:
         for r in scaler_stats(rows, nums).collect():
@@ -223,12 +226,7 @@ def preprocessor_from_rows(rows: list, model_id: int) -> Preprocessor:
 
 
 def load_preprocessor(preprocessors: DataFrame, model_id: int) -> Preprocessor:
-    rows = _bounded_collect(
-        preprocessors.filter(F.col("model_id") == F.lit(model_id)),
-        MAX_LITERAL_ENTRIES,
-        f"model {model_id} preprocessing",
-    )
-    return preprocessor_from_rows(rows, model_id)
+    return preprocessor_from_rows(preprocessors.filter(F.col("model_id") == model_id).collect(), model_id)
 
 
 def preprocessor_table(spark: SparkSession, pre: Preprocessor, model_id: int) -> DataFrame:
