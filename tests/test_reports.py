@@ -33,3 +33,14 @@ def test_mean_of_cents_is_rounded_once(spark):
     pair = spark.createDataFrame([(-1.01,), (-1.0,)], "v double")
     assert pair.agg(mean_of_cents(cents(F.col("v")))).first()[0] == -1.01
     assert pair.filter("false").agg(mean_of_cents(cents(F.col("v")))).first()[0] is None
+
+
+@pytest.mark.parametrize("salaries", [[], [5.0, None, 7.0], [None] * 9 + [80000.0] * 30 + [1.0, 2.0]])
+def test_tiles_of_few_and_equal_salaries(spark, salaries):
+    rows = [(i, s, "IT", "PhD", 40) for i, s in enumerate(salaries)]
+    profile = spark.createDataFrame(rows, "employee_id long, salary double, department string, education string, age int")
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
+    size, extra = divmod(len(rows), 4)
+    tiles = [t for t in range(1, 5) for _ in range(size + (t <= extra))]
+    got = {r["employee_id"]: r["salary_percentile"] for r in rep.salary_quartiles(profile).collect()}
+    assert got == {r[0]: t for r, t in zip(ordered, tiles)}

@@ -8,6 +8,7 @@ half-up rounding to two places.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,6 +27,8 @@ from .profile import employee_profile
 from .ranking import rank_within, tile_of_rank
 
 QUARTILES = 4
+# Rows this near to a cut between tiles, as a share of a tile, are ranked.
+NEAR_CUT = 0.02
 
 REPORT_KEYS = {
     "department_stats": ["department"],
@@ -52,22 +55,39 @@ def salary_quartiles(profile: DataFrame, tiles: int = QUARTILES) -> DataFrame:
     """Company-wide equal-count salary tile of every joined row, 1 lowest.
 
     Rows are ordered by salary (nulls first), then employee_id, then the other
-    profile columns, and cut as ``ntile`` would, without a global window.
+    profile columns, and cut as ``ntile`` would. Approximate quantiles part the
+    salaries into ranges, most of them between two cuts: counting the ranges
+    settles their rows. Only rows of a range that holds a cut are ranked. Reads
+    ``profile`` several times, so give a table rather than a long plan.
     """
+    salary = F.coalesce("salary", F.lit(float("-inf")))
+    near_cuts = [k / tiles + d / tiles for k in range(1, tiles) for d in (-NEAR_CUT, NEAR_CUT)]
+    bounds = profile.agg(F.percentile_approx(salary, near_cuts, 10_000)).first()[0] or []
+    place = F.lit(0)
+    for bound in set(bounds):
+        place += (salary >= bound).cast("int") + (salary > bound).cast("int")
+    placed = profile.withColumn("_range", place)
+    counts = sorted(tuple(r) for r in placed.groupBy("_range").count().collect())
+    total = sum(n for _, n in counts)
+    tile_ends = [k * (total // tiles) + min(k, total % tiles) for k in range(1, tiles + 1)]
+    settled, before, cut, done = F.lit(None).cast("int"), F.lit(0), [], 0
+    for number, rows in counts:
+        first, last = (bisect_left(tile_ends, rank) + 1 for rank in (done + 1, done + rows))
+        here = F.col("_range") == number
+        if first == last:
+            settled = F.when(here, first).otherwise(settled)
+        else:
+            before = F.when(here, F.lit(done)).otherwise(before)
+            cut.append(number)
+        done += rows
     tie_breakers = [c for c in profile.columns if c not in ("salary", "employee_id")]
-    order = [
-        F.col("salary").asc_nulls_first(),
-        F.col("employee_id").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in tie_breakers],
-    ]
-    ranked = rank_within(profile, order)
-    return ranked.select(
-        "employee_id",
-        "salary",
-        "department",
-        "education",
-        "age",
-        tile_of_rank(F.col("rank"), F.col("group_size"), tiles).alias("salary_percentile"),
+    order = [F.col(c).asc_nulls_first() for c in ("salary", "employee_id", *tie_breakers)]
+    ranked = rank_within(placed.filter(F.col("_range").isin(cut)), order, ["_range"])
+    kept = ["employee_id", "salary", "department", "education", "age"]
+    return placed.filter(~F.col("_range").isin(cut)).select(*kept, settled.alias("salary_percentile")).unionByName(
+        ranked.select(
+            *kept, tile_of_rank(before + F.col("rank"), F.lit(total), tiles).alias("salary_percentile")
+        )
     )
 
 

@@ -28,7 +28,7 @@ from ..sources.tables import read_table, table_path
 from ..streaming import daily as sdaily
 from ..streaming import requests as sreq
 from ..streaming import updates as supd
-from ..storage import checkpoint_base, ensure_checkpoint_dir, scratch_path
+from ..storage import checkpoint_base, ensure_checkpoint_dir, materialize, scratch_path
 from . import jobs
 from . import training as tr
 
@@ -94,11 +94,11 @@ def department_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return rep.salary_quartiles(_profile(spark, root))
+    return rep.salary_quartiles(materialize(_profile(spark, root), "profile"))
 
 
 def salary_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return rep.salary_distribution(rep.salary_quartiles(_profile(spark, root)))
+    return rep.salary_distribution(salary_quartiles(spark, root))
 
 
 def risk_flags(spark: SparkSession, root: str) -> DataFrame:
