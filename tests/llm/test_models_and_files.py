@@ -100,6 +100,23 @@ def test_benchmark_items_with_other_values_are_found(spark):
     assert find_benchmark_items(docs, items.filter("false")).count() == 0
 
 
+def items_found(spark, item, texts):
+    """``{text number: verbatim}`` of the texts that hold the item."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id: r.verbatim for r in find_benchmark_items(docs, items).collect()}
+
+
+def test_benchmark_items_full_of_numbers_or_capitals_are_found(spark):
+    sums = "Compute 12 + 7 - 3 + 25 - 9 + 14 and then divide by 5"
+    other = "Compute 31 + 8 - 2 + 46 - 6 + 10 and then divide by 4"
+    assert items_found(spark, sums, [f"Now. {sums}.", other, "1 2 3 4 and then divide by 5"]) == {0: True, 1: False}
+    title = "Which Of The Following Best Describes Plate Tectonics Today"
+    assert items_found(spark, title, [f"x {title} y", title.lower()]) == {0: True, 1: True}
+    series = "2 4 8 16 32 64 128 256 512"
+    assert items_found(spark, series, [f"see {series} there", "3 5 9 17 33 65 129 257 513"]) == {0: True}
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     store = str(tmp_path / "totals")
     schema = "op string, source string, lang string, tokenizer_version string, tokens long, old_tokens long"

@@ -1,10 +1,12 @@
 """Benchmark questions in training documents, also with other numbers and names.
 
 Texts are reduced to templates: numbers, names and units become placeholders and
-all other words lower case. Windows of a document's template are looked up among
-those of the benchmark. Where they line up, the values behind the placeholders
-must change consistently (the same value always to the same other value);
-otherwise the windows only look alike and are not counted.
+all other words lower case. Windows of a document are looked up among those of the
+benchmark, both word for word and as templates. Where one is found, document and
+item are laid side by side and all windows that agree are counted, also those made
+mostly of placeholders. The values behind the placeholders must change consistently
+(the same value always to the same other value); otherwise windows only look alike,
+and those that agree word for word alone are counted.
 
 A name is a capitalised word inside a sentence. Items of fewer than ``SHORTEST``
 words are too common to look for and never match. Null texts match nothing.
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -80,48 +83,93 @@ class Item:
     length: int
 
 
+@dataclass
+class WindowTable:
+    """Hashes of windows in order, and where in which item they stand."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+
+    def __post_init__(self):
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.items, self.places = self.keys[order], self.items[order], self.places[order]
+        # Most windows of a document are settled by one look into this table.
+        self.known = np.zeros(1 << max(16, (16 * len(order)).bit_length()), bool)
+        self.known[self._slots(self.keys)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys & np.uint64(len(self.known) - 1)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the keys are known, with the first and last entry of each."""
+        at = np.flatnonzero(self.known[self._slots(keys)])
+        first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+        return at, first, last
+
+
+def whole_windows(good: np.ndarray, length: int) -> np.ndarray:
+    """Whether all words of each window are good."""
+    return np.lib.stride_tricks.sliding_window_view(good, length).all(axis=1)
+
+
 class Benchmark:
-    """Templates of some items, indexed by the hashes of their windows."""
+    """Some items, indexed by the hashes of their windows: word for word and as templates."""
 
     def __init__(self, rows: list[tuple[int, str]]):
         reader = TemplateReader()
-        self.items, self.windows = [], defaultdict(list)
+        self.items, entries = [], defaultdict(list)
         for item_id, text in rows:
             data = (text or "").encode()
             codes, values, _ = reader.template(data, np.array([0, len(data) + 1]))
             length = min(WINDOW, len(codes))
             if length < SHORTEST:
                 continue
-            for at, key in enumerate(reader.hasher.windows(codes, length)):
-                # A window of placeholders alone says nothing.
-                if (codes[at:at + length] > UNIT).sum() * 2 >= length:
-                    self.windows[length, int(key)].append((len(self.items), at))
+            plain = np.lib.stride_tricks.sliding_window_view(codes > UNIT, length).sum(axis=1)
+            # A template of placeholders alone says nothing; one without any is the words themselves.
+            telling = np.flatnonzero((plain * 2 >= length) & (plain < length))
+            for words, places in ((values, np.arange(len(plain))), (codes, telling)):
+                keys = reader.hasher.windows(words, length)[places]
+                entries[length].append((keys, np.full(len(places), len(self.items)), places))
             self.items.append(Item(item_id, codes, values, length))
-        self.keys = {
-            length: np.unique(np.array([k for n, k in self.windows if n == length], np.uint64))
-            for length in {item.length for item in self.items}
-        }
-
-    def find(self, codes: np.ndarray, values: np.ndarray, hits: list[tuple[int, int, int]]) -> Iterator[tuple]:
-        """``(item id, share of its windows, verbatim)`` for window hits ``(length, position, key)``."""
-        lined_up = defaultdict(list)
-        for length, at, key in hits:
-            for number, place in self.windows[length, key]:
-                lined_up[number, at - place].append(place)
-        shares, changed = defaultdict(set), defaultdict(bool)
-        for (number, shift), places in lined_up.items():
-            item = self.items[number]
-            words = np.unique(np.add.outer(places, np.arange(item.length)))
-            slots = words[item.codes[words] <= UNIT]
-            pairs = set(zip(item.values[slots].tolist(), values[slots + shift].tolist()))
-            if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-                shares[number].update(places)
-                changed[number] |= any(a != b for a, b in pairs)
-        for number, places in shares.items():
+        self.windows = {n: WindowTable(*map(np.concatenate, zip(*parts))) for n, parts in entries.items()}
+
+    def line_up(self, readings: list[np.ndarray], offsets: np.ndarray, hasher: WordHasher) -> np.ndarray:
+        """Distinct rows ``(text, item, shift)`` where texts and items share a window."""
+        found = [np.empty((0, 3), np.int64)]
+        for length, table in self.windows.items():
+            for words in readings:
+                at, first, last = table.find(hasher.windows(words, length))
+                text = np.searchsorted(offsets, at, side="right") - 1
+                counts = np.where(at + length <= offsets[text + 1], last - first, 0)
+                entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                shift = np.repeat(at, counts) - table.places[entry]
+                found.append(np.stack([np.repeat(text, counts), table.items[entry], shift], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def find(self, codes: np.ndarray, values: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> Iterator[tuple]:
+        """``(text, item id, share of its windows, verbatim)`` for the items in a block of texts."""
+        rows = self.line_up([values, codes], offsets, hasher).tolist()
+        for (text, number), shifts in groupby(rows, key=lambda row: row[:2]):
             item = self.items[number]
-            share = len(places) / (len(item.codes) - item.length + 1)
-            if share >= SHARE:
-                yield item.item_id, share, not changed[number]
+            found = np.zeros(len(item.codes) - item.length + 1, bool)
+            exact = found.copy()
+            for *_, shift in shifts:
+                at = np.arange(len(item.codes)) + shift
+                inside = (at >= offsets[text]) & (at < offsets[text + 1])
+                at = at.clip(0, len(values) - 1)
+                same = inside & (item.values == values[at])
+                slots = inside & (item.codes <= UNIT) & (item.codes == codes[at])
+                exact |= whole_windows(same, item.length)
+                alike = whole_windows(same | slots, item.length)
+                words = np.unique(np.add.outer(np.flatnonzero(alike), np.arange(item.length)))
+                words = words[slots[words]]
+                pairs = set(zip(item.values[words].tolist(), values[at[words]].tolist()))
+                if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
+                    found |= alike
+            found |= exact
+            if found.mean() >= SHARE:
+                yield text, item.item_id, found.mean(), bool((found == exact).all())
 
 
 def find_benchmark_items(
@@ -150,16 +198,8 @@ def find_benchmark_items(
                 ids, rows = batch["id"].to_numpy(), []
                 for first, data, begins in reader.hasher.blocks([t or b"" for t in batch["text"]]):
                     codes, values, offsets = reader.template(data, begins)
-                    found = defaultdict(list)
-                    for length, keys in known.keys.items():
-                        windows = reader.hasher.windows(codes, length)
-                        at = np.flatnonzero(np.isin(windows, keys))
-                        text = np.searchsorted(offsets, at, side="right") - 1
-                        whole = at + length <= offsets[text + 1]
-                        for place, number in zip(at[whole], text[whole]):
-                            found[number].append((length, int(place), int(windows[place])))
-                    for number, hits in found.items():
-                        rows += [(ids[first + number], *match) for match in known.find(codes, values, hits)]
+                    for text, *match in known.find(codes, values, offsets, reader.hasher):
+                        rows.append((ids[first + text], *match))
                 yield pd.DataFrame(rows, columns=["id", "item_id", "share", "verbatim"])
 
         return run
