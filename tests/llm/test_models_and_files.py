@@ -117,6 +117,16 @@ def test_benchmark_items_full_of_numbers_or_capitals_are_found(spark):
     assert items_found(spark, series, [f"see {series} there", "3 5 9 17 33 65 129 257 513"]) == {0: True}
 
 
+def test_benchmark_items_are_found_after_a_colon_or_inside_a_sentence(spark):
+    texts = [
+        "Question: What is the capital of France?", "tell me, what is the capital of France",
+        "Q: What is the capital of Spain?", "In fact Paris is the capital of France.",
+    ]
+    assert items_found(spark, "What is the capital of France?", texts) == {0: True, 1: True, 2: False}
+    texts = ["Peter has 4 apples and 6 pears.", "Task: Peter has 4 apples and 6 pears."]
+    assert items_found(spark, "Maria has 3 apples and 5 pears.", texts) == {0: False, 1: False}
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     store = str(tmp_path / "totals")
     schema = "op string, source string, lang string, tokenizer_version string, tokens long, old_tokens long"

@@ -8,7 +8,8 @@ mostly of placeholders. The values behind the placeholders must change consisten
 (the same value always to the same other value); otherwise windows only look alike,
 and those that agree word for word alone are counted.
 
-A name is a capitalised word inside a sentence. Items of fewer than ``SHORTEST``
+A name is a capitalised word other than an article, a question word or the like.
+One that opens a sentence may be a name or a plain word and is looked up as both. Items of fewer than ``SHORTEST``
 words are too common to look for and never match. Null texts match nothing.
 """
 
@@ -36,6 +37,15 @@ UNITS = (
     "year years meter meters metre metres kilometers miles feet inches grams kilograms pounds liters litres "
     "dollars cents euros percent degrees kmh mph"
 ).split()
+# Capitalised or not, these are no names.
+NEVER_NAMES = (
+    "a an the this that these those what which who whom whose when where why how if is are was were do does did can "
+    "could should would will may must has have had i you he she it we they my your his her its our their there in on "
+    "at of to for from by with and or but not no so then as each every all some any "
+    "der die das ein eine wer wie wo wann warum welche welcher welches wenn ist sind "
+    "le la les un une qui que quoi quel quelle quels quelles comment pourquoi combien est sont si "
+    "el los las una qué quién cuál cuáles cómo cuándo dónde cuánto cuántos cuántas es son"
+).split()
 NUMBER, NAME, UNIT = 1, 2, 3
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _IS_DIGIT = np.isin(np.arange(256), np.arange(48, 58))
@@ -50,9 +60,10 @@ class TemplateReader:
     def __init__(self):
         self.hasher = WordHasher()
         self.units = np.sort(self.hasher.words(" ".join(UNITS).encode()))
+        self.never_names = np.sort(self.hasher.words(" ".join(NEVER_NAMES).encode()))
 
-    def template(self, data: bytes, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes of all words, and the hashes and offsets behind them."""
+    def template(self, data: bytes, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word hashes, codes with sentence openers as words, codes with them as names, and the texts' offsets."""
         codes = np.frombuffer(data, np.uint8)
         plain = np.frombuffer(data.translate(_SEPARATORS).lower(), np.uint8).copy()
         digit = _IS_DIGIT[codes]
@@ -67,12 +78,16 @@ class TemplateReader:
         opens = marks[starts] > marks[before]
         offsets = np.searchsorted(starts, begins)
         opens[offsets[:-1][offsets[:-1] < len(starts)]] = True
-        out = values.copy()
-        out[np.isin(values, self.units)] = UNIT
+        named = values.copy()
+        named[np.isin(values, self.units)] = UNIT
         if len(starts):
-            out[_IS_UPPER[codes[starts]] & ~opens] = NAME
-            out[digit[starts]] = NUMBER
-        return out, values, offsets
+            named[digit[starts]] = NUMBER
+        plain_openers = named.copy()
+        capital = np.flatnonzero(_IS_UPPER[codes[starts]])
+        capital = capital[~np.isin(values[capital], self.never_names)]
+        named[capital] = NAME
+        plain_openers[capital[~opens[capital]]] = NAME
+        return values, plain_openers, named, offsets
 
 
 @dataclass
@@ -121,14 +136,15 @@ class Benchmark:
         self.items, entries = [], defaultdict(list)
         for item_id, text in rows:
             data = (text or "").encode()
-            codes, values, _ = reader.template(data, np.array([0, len(data) + 1]))
+            values, plain_openers, codes, _ = reader.template(data, np.array([0, len(data) + 1]))
             length = min(WINDOW, len(codes))
             if length < SHORTEST:
                 continue
-            plain = np.lib.stride_tricks.sliding_window_view(codes > UNIT, length).sum(axis=1)
-            # A template of placeholders alone says nothing; one without any is the words themselves.
-            telling = np.flatnonzero((plain * 2 >= length) & (plain < length))
-            for words, places in ((values, np.arange(len(plain))), (codes, telling)):
+            for words in (values, plain_openers, codes):
+                plain = np.lib.stride_tricks.sliding_window_view(words > UNIT, length).sum(axis=1)
+                # A template of placeholders alone says nothing; one without any is the words themselves.
+                telling = (plain * 2 >= length) & (plain < length)
+                places = np.flatnonzero(telling | (words is values))
                 keys = reader.hasher.windows(words, length)[places]
                 entries[length].append((keys, np.full(len(places), len(self.items)), places))
             self.items.append(Item(item_id, codes, values, length))
@@ -147,9 +163,11 @@ class Benchmark:
                 found.append(np.stack([np.repeat(text, counts), table.items[entry], shift], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
-    def find(self, codes: np.ndarray, values: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> Iterator[tuple]:
+    def find(
+        self, values: np.ndarray, plain_openers: np.ndarray, codes: np.ndarray, offsets: np.ndarray, hasher: WordHasher
+    ) -> Iterator[tuple]:
         """``(text, item id, share of its windows, verbatim)`` for the items in a block of texts."""
-        rows = self.line_up([values, codes], offsets, hasher).tolist()
+        rows = self.line_up([values, plain_openers, codes], offsets, hasher).tolist()
         for (text, number), shifts in groupby(rows, key=lambda row: row[:2]):
             item = self.items[number]
             found = np.zeros(len(item.codes) - item.length + 1, bool)
@@ -197,8 +215,8 @@ def find_benchmark_items(
             for batch in batches:
                 ids, rows = batch["id"].to_numpy(), []
                 for first, data, begins in reader.hasher.blocks([t or b"" for t in batch["text"]]):
-                    codes, values, offsets = reader.template(data, begins)
-                    for text, *match in known.find(codes, values, offsets, reader.hasher):
+                    readings = reader.template(data, begins)
+                    for text, *match in known.find(*readings, reader.hasher):
                         rows.append((ids[first + text], *match))
                 yield pd.DataFrame(rows, columns=["id", "item_id", "share", "verbatim"])
 
