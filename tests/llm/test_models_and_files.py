@@ -127,6 +127,14 @@ def test_benchmark_items_are_found_after_a_colon_or_inside_a_sentence(spark):
     assert items_found(spark, "Maria has 3 apples and 5 pears.", texts) == {0: False, 1: False}
 
 
+def test_benchmark_items_are_found_when_different_numbers_become_equal(spark):
+    item = "Maria has 3 apples and 5 pears in one basket"
+    assert items_found(spark, item, [item.replace("3", "4").replace("5", "4")]) == {0: False}
+    # The second 40 conflicts with the first, but half of the text is as it was.
+    item = "At 40 degrees the water in this pot is warm and after 40 minutes it has all become cold once more"
+    assert items_found(spark, item, [item.replace("40", "75", 1)]) == {0: True}
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     store = str(tmp_path / "totals")
     schema = "op string, source string, lang string, tokenizer_version string, tokens long, old_tokens long"

@@ -4,9 +4,10 @@ Texts are reduced to templates: numbers, names and units become placeholders and
 all other words lower case. Windows of a document are looked up among those of the
 benchmark, both word for word and as templates. Where one is found, document and
 item are laid side by side and all windows that agree are counted, also those made
-mostly of placeholders. The values behind the placeholders must change consistently
-(the same value always to the same other value); otherwise windows only look alike,
-and those that agree word for word alone are counted.
+mostly of placeholders. The same value behind a placeholder must always change to the
+same other value; windows where it changes otherwise than in most places are not
+counted. Different values may become equal. Windows that agree word for word always
+count.
 
 A name is a capitalised word other than an article, a question word or the like.
 One that opens a sentence may be a name or a plain word and is looked up as both. Items of fewer than ``SHORTEST``
@@ -15,7 +16,7 @@ words are too common to look for and never match. Null texts match nothing.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -128,6 +129,14 @@ def whole_windows(good: np.ndarray, length: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(good, length).all(axis=1)
 
 
+def usual_changes(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Whether each old value changes to the new value it has most often; in a tie it stays as it is."""
+    pairs = list(zip(old.tolist(), new.tolist()))
+    votes = Counter(pairs)
+    usual = dict(sorted(votes, key=lambda pair: (votes[pair], pair[0] == pair[1])))
+    return np.array([usual[a] == b for a, b in pairs], bool)
+
+
 class Benchmark:
     """Some items, indexed by the hashes of their windows: word for word and as templates."""
 
@@ -182,9 +191,9 @@ class Benchmark:
                 alike = whole_windows(same | slots, item.length)
                 words = np.unique(np.add.outer(np.flatnonzero(alike), np.arange(item.length)))
                 words = words[slots[words]]
-                pairs = set(zip(item.values[words].tolist(), values[at[words]].tolist()))
-                if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-                    found |= alike
+                good = same | slots
+                good[words] = usual_changes(item.values[words], values[at[words]])
+                found |= whole_windows(good, item.length)
             found |= exact
             if found.mean() >= SHARE:
                 yield text, item.item_id, found.mean(), bool((found == exact).all())
