@@ -135,6 +135,13 @@ def test_benchmark_items_are_found_when_different_numbers_become_equal(spark):
     assert items_found(spark, item, [item.replace("40", "75", 1)]) == {0: True}
 
 
+def test_benchmark_items_are_found_by_a_long_run_or_as_a_few_words(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    texts = [" ".join(words[at:at + n]) for at, n in ((50, 90), (187, 13), (20, 12))]
+    assert items_found(spark, " ".join(words), texts) == {0: True, 1: True}
+    assert items_found(spark, "Who wrote Faust?", ["Q: who wrote Faust? A:", "Who wrote Hamlet?", "wrote Faust"]) == {0: True}
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     store = str(tmp_path / "totals")
     schema = "op string, source string, lang string, tokenizer_version string, tokens long, old_tokens long"

@@ -10,8 +10,11 @@ counted. Different values may become equal. Windows that agree word for word alw
 count.
 
 A name is a capitalised word other than an article, a question word or the like.
-One that opens a sentence may be a name or a plain word and is looked up as both. Items of fewer than ``SHORTEST``
-words are too common to look for and never match. Null texts match nothing.
+One that opens a sentence may be a name or a plain word and is looked up as both.
+
+An item is found if ``SHARE`` of its windows are, or ``RUN`` consecutive words as they
+are. Items of fewer than ``SHORTEST`` words are found only word for word and whole.
+Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from .words import WordHasher
 WINDOW = 8
 SHORTEST = 5
 SHARE = 0.5
+RUN = 13
 # Items looked for in one pass over the documents; each task holds their templates.
 ITEMS_PER_PASS = 20_000
 UNITS = (
@@ -147,12 +151,12 @@ class Benchmark:
             data = (text or "").encode()
             values, plain_openers, codes, _ = reader.template(data, np.array([0, len(data) + 1]))
             length = min(WINDOW, len(codes))
-            if length < SHORTEST:
+            if not length:
                 continue
             for words in (values, plain_openers, codes):
                 plain = np.lib.stride_tricks.sliding_window_view(words > UNIT, length).sum(axis=1)
                 # A template of placeholders alone says nothing; one without any is the words themselves.
-                telling = (plain * 2 >= length) & (plain < length)
+                telling = (plain * 2 >= length) & (plain < length) & (length >= SHORTEST)
                 places = np.flatnonzero(telling | (words is values))
                 keys = reader.hasher.windows(words, length)[places]
                 entries[length].append((keys, np.full(len(places), len(self.items)), places))
@@ -180,7 +184,7 @@ class Benchmark:
         for (text, number), shifts in groupby(rows, key=lambda row: row[:2]):
             item = self.items[number]
             found = np.zeros(len(item.codes) - item.length + 1, bool)
-            exact = found.copy()
+            exact, long_run = found.copy(), False
             for *_, shift in shifts:
                 at = np.arange(len(item.codes)) + shift
                 inside = (at >= offsets[text]) & (at < offsets[text + 1])
@@ -188,6 +192,7 @@ class Benchmark:
                 same = inside & (item.values == values[at])
                 slots = inside & (item.codes <= UNIT) & (item.codes == codes[at])
                 exact |= whole_windows(same, item.length)
+                long_run |= len(same) >= RUN and whole_windows(same, RUN).any()
                 alike = whole_windows(same | slots, item.length)
                 words = np.unique(np.add.outer(np.flatnonzero(alike), np.arange(item.length)))
                 words = words[slots[words]]
@@ -195,7 +200,7 @@ class Benchmark:
                 good[words] = usual_changes(item.values[words], values[at[words]])
                 found |= whole_windows(good, item.length)
             found |= exact
-            if found.mean() >= SHARE:
+            if long_run or found.mean() >= SHARE:
                 yield text, item.item_id, found.mean(), bool((found == exact).all())
 
 
