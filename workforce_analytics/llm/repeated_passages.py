@@ -128,10 +128,9 @@ def remove_repeated_passages(
             hit = in_table(mixed_table, anchor)
             if hit.any():
                 anchor, start, end = anchor[hit], start[hit], (start + count + window - 1)[hit]
-                short = (words >> np.uint64(32)).astype(np.uint32)
                 yield pd.DataFrame({
                     "anchor": anchor, "content": hasher.word_runs(words, start, end).view(np.int64),
-                    "first": key, "words": [short[a:b].tobytes() for a, b in zip(start, end)],
+                    "first": key, "words": [words[a:b].tobytes() for a, b in zip(start, end)],
                 })
 
     unsettled = (
@@ -150,7 +149,7 @@ def remove_repeated_passages(
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         """First document of each window of each segment, as far as this shard knows."""
-        parts = [np.frombuffer(w, np.uint32) for w in rows["words"]]
+        parts = [np.frombuffer(w, np.uint64) for w in rows["words"]]
         lengths = np.array([len(p) for p in parts])
         firsts = rows["first"].to_numpy()
         _, numbers = np.unique(np.concatenate(parts), return_inverse=True)
@@ -169,7 +168,10 @@ def remove_repeated_passages(
             "content": rows["content"].to_numpy(), "owners": np.split(owners, np.cumsum(counts)[:-1]),
         })
 
-    searched = dealt.groupBy("shard").applyInPandas(search, "content long, owners array<long>")
+    # Searching costs far more than its rows weigh, so the number of tasks follows the shards.
+    searched = dealt.repartition(4 * shards, "shard").groupBy("shard").applyInPandas(
+        search, "content long, owners array<long>"
+    )
     # Blocks of one anchor answer separately; the smallest id counts.
     owners = searched.groupBy("content").agg(F.collect_set("owners").alias("all")).select(
         "content",
