@@ -2,7 +2,8 @@
 
 A space or line break between two words always starts a new token, so texts are
 cut there and each distinct piece is encoded once and remembered. Ids equal
-those of the ``tokenizers`` library for the same file.
+those of the ``tokenizers`` library for the same file: a token that the file adds to
+the vocabulary, such as an end marker, is one id wherever its string stands.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ _POOL = 1 << 24
 
 
 def encoder(tokenizer_file: str):
-    """A ``tiktoken`` encoder with the vocabulary of a byte-level ``tokenizers`` file."""
+    """A ``tiktoken`` encoder with the vocabulary of a byte-level ``tokenizers`` file,
+    and the ids of its added tokens."""
     import tiktoken
 
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, added = content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]}
     # Printable bytes stand for themselves, the others for characters from 256 up.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -36,16 +39,20 @@ def encoder(tokenizer_file: str):
     ranks = {
         bytes(byte_of[c] for c in token): rank
         for token, rank in vocabulary.items()
-        if not (token.startswith("<|") and token.endswith("|>"))
+        if token not in added
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), added
 
 
 class TextEncoder:
     """Encodes texts, remembering the pieces it has met in tables of fixed size."""
 
     def __init__(self, tokenizer_file: str):
-        self._encode = encoder(tokenizer_file).encode_ordinary
+        found, self._added = encoder(tokenizer_file)
+        self._encode = found.encode_ordinary
+        # Longer strings first, as the text is cut at the longest one that fits.
+        strings = sorted(self._added, key=len, reverse=True)
+        self._cut = re.compile("(" + "|".join(map(re.escape, strings)) + ")").split if strings else lambda t: [t]
         self._hash = RunHasher(0xC2B2AE3D27D4EB4F)
         self._byte = mix(np.arange(1, 257, dtype=np.uint64))
         self._gap = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -79,6 +86,16 @@ class TextEncoder:
 
     def texts(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
+        parts = [self._cut(t) for t in texts]
+        plain = self._plain([p for own in parts for p in own[::2]])
+        for own in parts:
+            ids = [next(plain)]
+            for token in own[1::2]:
+                ids += [np.array([self._added[token]], np.uint32), next(plain)]
+            yield ids[0] if len(ids) == 1 else np.concatenate(ids)
+
+    def _plain(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """The ids of each text without added tokens, in order."""
         at = 0
         while at < len(texts):
             block, size = [], 0
