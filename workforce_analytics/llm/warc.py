@@ -166,9 +166,9 @@ def read_archives(
     from its headers. Bytes that belong to no record are skipped.
     """
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("path", "length")
-    ranges = files.select(
-        "path", F.explode(F.expr(f"sequence(0L, length - 1, {range_bytes}L)")).alias("start")
-    ).repartition("path", "start")
+    ranges = files.select("path", F.explode(F.expr(f"sequence(0L, length - 1, {range_bytes}L)")).alias("start"))
+    # The list of ranges is tiny and their records are not: each range gets a task of its own.
+    ranges = ranges.repartition(max(1, ranges.count()))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
