@@ -159,7 +159,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     islands = dealt.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
     placed = (
-        islands.groupBy("shard", "island")
+        islands.repartition(2 * ISLANDS * shards, "shard", "island")
+        .groupBy("shard", "island")
         .applyInPandas(evolve_island, "row long, length long, shard long, island int, bin long")
         .groupBy("shard")
         .applyInPandas(settle, "row long, sequence_id long, offset long")
