@@ -60,8 +60,8 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> None:
     sums = signed_changes(changes).groupBy(*GROUP).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
     )
-    # One file appears at once or not at all.
-    sums.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)}).coalesce(1).write.mode(
+    # One file appears at once or not at all; the sums come from many tasks.
+    sums.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)}).repartition(1).write.mode(
         "append"
     ).parquet(store)
 
