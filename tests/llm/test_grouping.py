@@ -13,6 +13,8 @@ from workforce_analytics.llm.components import connected_components
 from workforce_analytics.llm.fm_index import FMIndex
 from workforce_analytics.llm.packing import pack_documents
 from workforce_analytics.llm.repeated_passages import remove_repeated_passages
+from workforce_analytics.llm.tokens import TextEncoder
+from workforce_analytics.llm.words import WordHasher
 
 SCHEMA = "doc_id long, text string, component string, kept string, id int"
 
@@ -80,6 +82,22 @@ def test_repeated_passages_match_window_search(spark, texts):
     assert sum(r.n_removed > 0 for r in found) > 5
 
 
+def test_words_with_hashes_alike_in_half_stay_apart(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    halves = WordHasher().words(" ".join(words).encode()) >> np.uint64(32)
+    order = np.argsort(halves)
+    at = np.flatnonzero(halves[order[1:]] == halves[order[:-1]])
+    pairs = [(words[order[i]], words[order[i + 1]]) for i in at[:4]]
+    assert pairs
+    texts, rng = [], random.Random(1)
+    for pair in pairs:
+        # No window of 50 words repeats: the texts differ in the middle of 90 words.
+        before, after = prose(rng, 45), prose(rng, 44)
+        texts += [f"{before} {word} {after}" for word in pair]
+    found = remove_repeated_passages(frame(spark, list(enumerate(texts)))).collect()
+    assert [r.n_removed for r in found] == [0] * len(texts)
+
+
 def test_fm_index_finds_exactly_the_patterns_that_occur():
     rng = np.random.default_rng(1)
     text = rng.integers(1, 4, 300)
@@ -109,6 +127,18 @@ def test_packing_is_an_exact_round_trip(spark, texts):
     assert sizes.max() <= 256 and len(sizes) <= -(-sizes.sum() // 256) + 2
 
 
+def test_ids_equal_the_tokenizers_also_for_added_tokens():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, rng = Tokenizer.from_file(file), random.Random(9)
+    pieces = ["<|endoftext|>", "<|endoftext", "|>", " ", "\n", "a", "don't", "é\xa0", "12", " <|endoftext|> "]
+    texts = ["a <|endoftext|> b", "<|endoftext|>", ""] + ["".join(rng.choices(pieces, k=8)) for _ in range(500)]
+    found = [ids.tolist() for ids in TextEncoder(file).texts(texts)]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert found[0] == [64, 220, 50256, 275]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

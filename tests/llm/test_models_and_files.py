@@ -76,7 +76,10 @@ def test_archives_survive_any_cut_into_ranges(spark, tmp_path):
     files = [os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")]
     assert sum(gzip.open(f).read().count(b"WARC/1.0\r\n") for f in files) == 6
     for size in (700, 1 << 20):
-        found = {r.record_id: r for r in read_archives(spark, path, range_bytes=size).collect()}
+        records = read_archives(spark, path, range_bytes=size)
+        # Every range is read by a task of its own.
+        assert records.rdd.getNumPartitions() == sum(-(-os.path.getsize(f) // size) for f in files)
+        found = {r.record_id: r for r in records.collect()}
         assert len(found) == 6
         assert bytes(found["urn:page:1"].payload) == page
         revisit = found["urn:page:2"]
