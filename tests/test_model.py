@@ -185,3 +185,19 @@ def test_long_vocabulary_encodes_and_reports_unseen_values(spark):
     assert [r[0] for r in other.orderBy("employee_id").select(pre.unseen()).collect()] == ["unseen:title=Astronaut", None]
     with pytest.raises(Exception, match="Astronaut"):
         feat.feature_vectors(other, pre).collect()
+
+
+def test_frequent_and_rare_values_get_the_same_codes(spark, monkeypatch):
+    from workforce_analytics.operators import dictionary
+
+    monkeypatch.setattr(dictionary, "FREQUENT", 3)  # only values of a third of the rows are frequent
+    titles = ["b"] * 50 + ["a", "c", "é", "Z", "a"] * 10 + ["only"]
+    rows = spark.createDataFrame([(i, 1.0 + i, t, "IT", 2.0, 0) for i, t in enumerate(titles)],
+                                 "employee_id long, salary double, title string, department string, tenure double, attrition int")
+    learned = feat.learn(rows)
+    assert learned.codes["title"].others is not None and learned.codes["department"].others is None
+    code = {t: i for i, t in enumerate(sorted(set(titles)))}
+    found = feat.label_encode(rows, learned).collect()
+    assert sorted((r.employee_id, r.title, r.department) for r in found) == [(i, code[t], 0) for i, t in enumerate(titles)]
+    with pytest.raises(Exception, match="title=new"):
+        feat.feature_vectors(rows.withColumn("title", F.lit("new")), learned).collect()

@@ -1,10 +1,11 @@
 """Feature preparation: label vocabularies, standard scaling, feature vectors.
 
-A fitted preprocessor (category codes, means and scales) is part of the model:
-it is fitted with one aggregation pass, held by the driver and sent to the
-tasks. Encoding and scaling a table is then a projection with no shuffle or
-join. Short vocabularies are applied as literals, longer ones as a hash lookup
-on Arrow batches.
+What is learned from training rows (category codes, means and scales) is part of the
+model. While a table is prepared for training, its vocabularies stay on the executors
+(``Learned``), so they may be of any length. The preprocessor of a saved model
+(``Preprocessor``) is held by the driver and sent to the tasks: scoring is then a
+projection with no shuffle or join. There, short vocabularies are applied as literals,
+longer ones as a hash lookup on Arrow batches.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import MODEL_PREPROCESSORS_SCHEMA
+from .dictionary import Dictionary, count_values, dictionaries, number_values
+
 FEATURE_ORDER = ["salary", "title", "department", "tenure"]
 CATEGORY_COLUMNS = ["title", "department"]
 NUMERIC_COLUMNS = ["salary", "tenure"]
@@ -47,8 +51,13 @@ class Preprocessor:
     vocab: dict[str, dict[str, int]] = field(default_factory=dict)
     scale: dict[str, tuple[float, float]] = field(default_factory=dict)
 
-    def kind(self, column: str) -> str:
-        return "category" if column in self.vocab else "scale"
+    @property
+    def categories(self) -> list[str]:
+        return list(self.vocab)
+
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """``df`` with a column of codes for each category column, null when unseen."""
+        return df.withColumns({code_column(c): self.encode(c, F.col(c)) for c in self.vocab})
 
     def encode(self, column: str, value: Column) -> Column:
         """Code of ``value`` in the column's vocabulary, null when unseen."""
@@ -97,6 +106,49 @@ class Preprocessor:
         return F.when(bad.isNotNull(), F.raise_error(F.concat(F.lit("category not in vocabulary: "), bad)))
 
 
+def code_column(column: str) -> str:
+    return f"_{column}_code"
+
+
+@dataclass
+class Learned:
+    """Feature order, codes and scaling learned from training rows; codes stay in tables."""
+
+    features: list[str]
+    codes: dict[str, Dictionary]
+    vocabulary: DataFrame
+    scale: dict[str, tuple[float, float]]
+
+    standardize = Preprocessor.standardize
+
+    @property
+    def categories(self) -> list[str]:
+        return list(self.codes)
+
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """``df`` with a column of codes for each category column, null when unseen."""
+        for column, dictionary in self.codes.items():
+            df = dictionary.encode(df, column, code_column(column))
+        return df
+
+
+def coded_vector(fitted: Preprocessor | Learned) -> Column:
+    """Array of doubles in feature order, from the result of ``with_codes``."""
+    return F.array(*[
+        F.col(code_column(c)).cast("double") if c in fitted.categories else fitted.standardize(c, F.col(c))
+        for c in fitted.features
+    ])
+
+
+def unseen_code(columns: list[str]) -> Column:
+    """Fails the job with the first category that has no code; null if all have one."""
+    missing = F.coalesce(*[
+        F.when(F.col(c).isNotNull() & F.col(code_column(c)).isNull(), F.concat(F.lit(f"{c}="), F.col(c)))
+        for c in columns
+    ])
+    return F.when(missing.isNotNull(), F.raise_error(F.concat(F.lit("category not in vocabulary: "), missing)))
+
+
 def training_rows(employees: DataFrame) -> DataFrame:
     """Employees rows whose five model columns are all non-null; repeats kept."""
     cols = ["salary", "title", "department", "tenure", "attrition"]
@@ -108,23 +160,7 @@ def training_rows(employees: DataFrame) -> DataFrame:
 
 def label_vocabulary(rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """(column_name, value, code): codes 0..k-1 in code-point order of the values."""
-    stacked = rows.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in columns
-                ]
-            )
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    distinct = stacked.filter(F.col("value").isNotNull()).distinct()
-    # One row per distinct category value: a small table, so the per-column
-    # window does not need a large sort.
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct.select(
-        "column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code")
-    )
+    return number_values(count_values(rows, columns), ["column_name"]).select("column_name", "value", "code")
 
 
 def scaler_stats(rows: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
@@ -151,52 +187,51 @@ def scaler_stats(rows: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataF
     ).select("s.column_name", "s.mean", "s.scale")
 
 
+def fit_scale(rows: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> dict[str, tuple[float, float]]:
+    """Mean and scale of each numeric column."""
+    found = {}
+    for r in scaler_stats(rows, columns).collect():
+        if r["mean"] is None:
+            raise ValueError(f"cannot fit scaler of '{r['column_name']}': no rows")
+        found[r["column_name"]] = (float(r["mean"]), float(r["scale"]))
+    return found
+
+
+def learn(rows: DataFrame, features: list[str] = FEATURE_ORDER) -> Learned:
+    """Learn codes and scaling from ``rows`` (already filtered to training rows)."""
+    categories = [c for c in features if c in CATEGORY_COLUMNS]
+    coded = number_values(count_values(rows, categories), ["column_name"])
+    scale = fit_scale(rows, [c for c in features if c not in categories])
+    return Learned(list(features), dictionaries(coded, categories), coded.drop("rows"), scale)
+
+
 def fit(rows: DataFrame, features: list[str] = FEATURE_ORDER) -> Preprocessor:
-    """Fit vocabularies and scalers on ``rows`` (already filtered to training rows)."""
-    cats = [c for c in features if c in CATEGORY_COLUMNS]
-    nums = [c for c in features if c not in CATEGORY_COLUMNS]
-    pre = Preprocessor(list(features), {c: {} for c in cats}, {})
-    if cats:
-        for r in label_vocabulary(rows, cats).collect():
-            pre.vocab[r["column_name"]][r["value"]] = int(r["code"])
-    if nums:
-        for r in scaler_stats(rows, nums).collect():
-            if r["mean"] is None:
-                raise ValueError(f"cannot fit scaler of '{r['column_name']}': no rows")
-            pre.scale[r["column_name"]] = (float(r["mean"]), float(r["scale"]))
-    return pre
-
-
-def label_encode(rows: DataFrame, pre: Preprocessor) -> DataFrame:
+    """What ``learn`` finds, brought to the driver for scoring."""
+    learned = learn(rows, features)
+    vocab: dict[str, dict[str, int]] = {c: {} for c in learned.categories}
+    for r in learned.vocabulary.collect():
+        vocab[r["column_name"]][r["value"]] = r["code"]
+    return Preprocessor(list(features), vocab, learned.scale)
+
+
+def label_encode(rows: DataFrame, fitted: Preprocessor | Learned) -> DataFrame:
     """Replace title and department by their codes; unseen values fail the job."""
-    guard = pre.strict()
-    return rows.select(
-        "employee_id",
-        "salary",
-        F.coalesce(pre.encode("title", F.col("title")), guard.cast("int")).alias("title"),
-        F.coalesce(pre.encode("department", F.col("department")), guard.cast("int")).alias(
-            "department"
-        ),
-        "tenure",
-        "attrition",
-    )
+    guard = unseen_code(CATEGORY_COLUMNS).cast("int")
+    codes = {c: F.coalesce(F.col(code_column(c)), guard) for c in CATEGORY_COLUMNS}
+    return fitted.with_codes(rows).select(*[codes.get(c, F.col(c)).alias(c) for c in TRAINING_COLUMNS])
 
 
-def standardize(rows: DataFrame, pre: Preprocessor) -> DataFrame:
-    return rows.select(
-        "employee_id",
-        pre.standardize("salary", F.col("salary")).alias("salary"),
-        pre.standardize("tenure", F.col("tenure")).alias("tenure"),
-    )
+def standardize(rows: DataFrame, scale: dict[str, tuple[float, float]]) -> DataFrame:
+    """employee_id and each numeric column of the training rows, standardised."""
+    fitted = Preprocessor(list(scale), scale=scale)
+    return rows.select("employee_id", *[fitted.standardize(c, F.col(c)).alias(c) for c in NUMERIC_COLUMNS])
 
 
-def feature_vectors(rows: DataFrame, pre: Preprocessor) -> DataFrame:
+def feature_vectors(rows: DataFrame, fitted: Preprocessor | Learned) -> DataFrame:
     """employee_id, features (array<double> in feature order), label (double)."""
-    guard = pre.strict()
-    vec = pre.vector()
-    return rows.select(
+    return fitted.with_codes(rows).select(
         "employee_id",
-        F.when(guard.isNull(), vec).alias("features"),
+        F.when(unseen_code(fitted.categories).isNull(), coded_vector(fitted)).alias("features"),
         F.col("attrition").cast("double").alias("label"),
     )
 
@@ -229,29 +264,23 @@ def load_preprocessor(preprocessors: DataFrame, model_id: int) -> Preprocessor:
     return preprocessor_from_rows(preprocessors.filter(F.col("model_id") == model_id).collect(), model_id)
 
 
-def preprocessor_table(spark: SparkSession, pre: Preprocessor, model_id: int) -> DataFrame:
+def preprocessor_table(spark: SparkSession, learned: Preprocessor | Learned, model_id: int) -> DataFrame:
     """The fit as model_preprocessors rows (feature, category and scale kinds)."""
-    rows = []
-    for pos, c in enumerate(pre.features):
-        rows.append((model_id, "feature", c, None, None, pos, None, None))
-    for c, mapping in pre.vocab.items():
-        for v, code in mapping.items():
-            rows.append((model_id, "category", c, v, code, None, None, None))
-    for c, (mean, sc) in pre.scale.items():
-        rows.append((model_id, "scale", c, None, None, None, mean, sc))
-    schema = T.StructType(
-        [
-            T.StructField("model_id", T.LongType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("column_name", T.StringType()),
-            T.StructField("category", T.StringType()),
-            T.StructField("code", T.IntegerType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("mean", T.DoubleType()),
-            T.StructField("scale", T.DoubleType()),
-        ]
+    rows = [(model_id, "feature", c, None, None, i, None, None) for i, c in enumerate(learned.features)]
+    rows += [(model_id, "scale", c, None, None, None, *fit) for c, fit in learned.scale.items()]
+    table = spark.createDataFrame(rows, MODEL_PREPROCESSORS_SCHEMA)
+    if isinstance(learned, Learned):
+        values = learned.vocabulary
+    else:
+        pairs = [(c, value, code) for c, codes in learned.vocab.items() for value, code in codes.items()]
+        values = spark.createDataFrame(pairs, "column_name string, value string, code int")
+    return table.unionByName(
+        values.select(
+            F.lit(model_id).cast("long").alias("model_id"), F.lit("category").alias("kind"), "column_name",
+            F.col("value").alias("category"), "code",
+        ),
+        allowMissingColumns=True,
     )
-    return spark.createDataFrame(rows, schema)
 
 
 # Reference SQL for DuckDB over the raw tables.

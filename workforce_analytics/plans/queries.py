@@ -138,7 +138,7 @@ def label_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, root: str) -> DataFrame:
     rows = _training(spark, root)
-    return feat.label_encode(rows, feat.fit(rows))
+    return feat.label_encode(rows, feat.learn(rows))
 
 
 def scaler_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +147,12 @@ def scaler_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     rows = _training(spark, root)
-    return feat.standardize(rows, feat.fit(rows))
+    return feat.standardize(rows, feat.fit_scale(rows))
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = _training(spark, root)
-    return feat.feature_vectors(rows, feat.fit(rows))
+    return feat.feature_vectors(rows, feat.learn(rows))
 
 
 # --- saved models ----------------------------------------------------------------
