@@ -58,7 +58,7 @@ def test_bounds_select_the_assigned_batches(spark, cut):
     assigned = {}
     for r in bt.assign_batches(keyed, 3, 7, *cut).collect():
         assigned.setdefault((r["epoch"], r["batch"]), []).append(r["_order"])
-    bounds = bt.batch_bounds(keyed, 3, 7, *cut)
+    bounds = bt.batch_bounds(bt.batch_ends(keyed, 3, 7, *cut))[0]
     assert [b[:2] for b in bounds] == sorted(assigned)
     for epoch, batch, before, last, rows in bounds:
         orders = assigned[epoch, batch]
@@ -69,7 +69,7 @@ def test_bounds_select_the_assigned_batches(spark, cut):
 
 def test_no_rows_have_no_batches(spark):
     keyed = bt.keyed_rows(feat.training_rows(small_employees(spark).limit(0)))
-    assert bt.batch_bounds(keyed, 3, 7) == []
+    assert bt.batch_bounds(bt.batch_ends(keyed, 3, 7)) == {}
 
 
 def test_batches_do_not_depend_on_partitioning(spark):

@@ -29,10 +29,6 @@ TRAINING_COLUMNS = ["employee_id", "salary", "title", "department", "tenure", "a
 LITERAL_ENTRIES = 100
 
 
-class UnseenCategoryError(ValueError):
-    """A category value that the fitted vocabulary does not hold."""
-
-
 def _hashed_codes(mapping: dict[str, int]):
     """A function of a text column that gives its codes, null when unseen."""
     codes = pd.Series(mapping, dtype="Int32")

@@ -259,6 +259,49 @@ def gradient_sums(
     ).mapInPandas(per_partition, GRAD_SCHEMA)
 
 
+def stacked_gradient_sums(
+    rows: DataFrame, params: np.ndarray, steps: list[int], seed: int, rate: float
+) -> DataFrame:
+    """``gradient_sums`` of several models in one pass over their batches.
+
+    ``x`` holds a feature vector for each model, one after the other, and bit i of
+    ``batch`` tells whether the row is in the batch of model i. ``params`` has a row for
+    each model and ``steps`` the number that its dropout depends on. ``grad`` holds row count, loss
+    sum and gradient sums of the first model, then of the next.
+    """
+    models = len(params)
+
+    def per_partition(batches):
+        total = np.zeros((models, 2 + params.shape[1]))
+        part = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            part = int(pdf["part"].iloc[0])
+            x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), models, -1)
+            y, keys, chosen = pdf["y"].to_numpy(np.float64), pdf["row_key"].to_numpy(np.int64), pdf["batch"].to_numpy()
+            masks: dict[int, list[np.ndarray]] = {}
+            for i in range(models):
+                own = (chosen >> i) & 1 == 1
+                if not own.any():
+                    continue
+                keep = None
+                if rate > 0:
+                    if steps[i] not in masks:
+                        masks[steps[i]] = [
+                            N.dropout_keep(seed, steps[i], keys, layer, N.HIDDEN_UNITS[layer], rate) for layer in range(2)
+                        ]
+                    keep = [mask[own] for mask in masks[steps[i]]]
+                loss, grad = N.loss_and_gradients(x[own, i], y[own], params[i], keep, rate)
+                total[i] += np.concatenate([[own.sum(), loss], grad])
+        if part is not None:
+            yield pd.DataFrame({"part": [part], "rows": [0], "loss_sum": [0.0], "grad": [total.ravel().tolist()]})
+
+    return rows.select(
+        F.spark_partition_id().cast("long").alias("part"), "x", "y", "row_key", "batch"
+    ).mapInPandas(per_partition, GRAD_SCHEMA)
+
+
 def _add_sums(part: pd.DataFrame) -> pd.DataFrame:
     part = part.sort_values("part")
     return pd.DataFrame({

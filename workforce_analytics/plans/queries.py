@@ -31,6 +31,7 @@ from ..streaming import updates as supd
 from ..storage import checkpoint_base, ensure_checkpoint_dir, materialize, scratch_path
 from . import jobs
 from . import training as tr
+from . import validation as val
 
 DEFAULT_MODEL = 1001
 
@@ -505,6 +506,15 @@ def train_attrition(spark: SparkSession, root: str, **settings) -> DataFrame:
     return tr.saved_weights(spark, _trained(spark, root, tr.TrainSettings(**settings)))
 
 
+def cross_validate_attrition(spark: SparkSession, root: str, folds: int = 5, **settings) -> DataFrame:
+    """Every labelled row scored by a network trained without its employee."""
+    ensure_checkpoint_dir(spark)
+    chosen = tr.TrainSettings(**settings)
+    emp = _employees(spark, root)
+    run_dir = tr.run_folder(f"{checkpoint_base(spark)}/workforce_analytics", emp, chosen)
+    return val.cross_validate(spark, emp, f"{run_dir}-{folds}-folds", chosen, folds)
+
+
 def epoch_loss(spark: SparkSession, root: str, **settings) -> DataFrame:
     return tr.epoch_loss_table(spark, _trained(spark, root, tr.TrainSettings(**settings)))
 
