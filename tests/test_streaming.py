@@ -13,6 +13,7 @@ from workforce_analytics.plans import queries as q
 from workforce_analytics.streaming import daily as sdaily
 from workforce_analytics.streaming import requests as sreq
 from workforce_analytics.streaming import updates as supd
+from workforce_analytics.streaming.current import CurrentTable, department_snapshot
 
 
 def split_table(src, folder, parts):
@@ -56,11 +57,46 @@ def test_streamed_current_table_equals_batch_after_restarts(spark, scratch, feed
     # A restart with nothing new changes nothing.
     supd.run_apply_updates(spark, emp, watched, out, max_files_per_trigger=1,
                            keep_department_stats=True)
-    streamed = supd.current_employees(spark, emp, out)
+    streamed = CurrentTable(spark, f"{out}/current").rows()
     batch = cf.apply_updates(emp, spark.read.parquet(f"{root}/employee_updates.parquet"))
     assert rows_of(streamed) == rows_of(batch)
     stats = spark.read.parquet(f"{out}/department_stats")
-    assert rows_of(stats) == rows_of(supd.department_snapshot(batch))
+    assert rows_of(stats) == rows_of(department_snapshot(batch))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    root = data_root("odd")
+    emp = spark.read.parquet(f"{root}/employees.parquet")
+    feed = spark.read.parquet(f"{root}/employee_updates.parquet")
+    table = CurrentTable(spark, f"{scratch}/buckets", emp)
+    employee = feed.first()["employee_id"]
+    table.merge(feed.filter(feed.employee_id == employee), 0, keep_totals=True)
+    assert len(os.listdir(f"{scratch}/buckets/data/version=0")) == 3, "a bucket, _SUCCESS and its checksum"
+    assert rows_of(table.rows()) == rows_of(cf.apply_updates(emp, feed.filter(feed.employee_id == employee)))
+
+
+def test_a_stopped_commit_is_done_again(spark, scratch, monkeypatch):
+    root = data_root("odd")
+    emp = spark.read.parquet(f"{root}/employees.parquet")
+    feed = spark.read.parquet(f"{root}/employee_updates.parquet")
+    parts = [feed.filter(feed.update_id % 3 == i) for i in range(3)]
+    table = CurrentTable(spark, f"{scratch}/stopped", emp)
+    table.merge(parts[0], 0, keep_totals=True)
+    before = rows_of(table.rows())
+
+    def stops(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table, "_commit", stops)
+    with pytest.raises(RuntimeError):
+        table.merge(parts[1], 1, keep_totals=True)
+    assert rows_of(table.rows()) == before
+    table = CurrentTable(spark, f"{scratch}/stopped")
+    for version in (1, 1, 2, 2):  # a batch may come again after it was committed
+        table.merge(parts[version], version, keep_totals=True)
+    batch = cf.apply_updates(emp, feed)
+    assert rows_of(table.rows()) == rows_of(batch)
+    assert rows_of(table.department_stats()) == rows_of(department_snapshot(batch))
 
 
 def test_streamed_daily_changes_equal_batch(spark, scratch, feed_chunks):

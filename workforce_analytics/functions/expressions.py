@@ -24,26 +24,47 @@ def r2(col: Column) -> Column:
     return F.round(col, 2)
 
 
+# Numbers below this magnitude are summed exactly, to ten decimal places.
+EXACT_BELOW = 1e18
+
+
+def exact(col: Column) -> Column:
+    """A number as a decimal that can be summed exactly; null beyond ``EXACT_BELOW``."""
+    return F.when(F.abs(col) < EXACT_BELOW, col).try_cast("decimal(28,10)")
+
+
+def rounded_mean(total: Column, n: Column) -> Column:
+    """Exact total / n rounded half-up to two places; null if n is 0 or the total has over 23 digits.
+
+    Whole multiples of n are taken off before dividing, so that no quotient is rounded twice.
+    """
+    total = total.try_cast("decimal(33,10)")
+    twice = F.when(n > 0, n * 2).cast("decimal(20,0)")
+    doubled = F.abs(total) * 200 + n.cast("decimal(19,0)")
+    cents = F.round((doubled - doubled % twice) / twice, 0).cast("double")
+    return F.signum(total.cast("double")) * cents / 100
+
+
 def mean_r2(col: Column) -> Column:
     """Mean rounded half-up to two places, summed exactly as decimals.
 
     An exact decimal sum makes the result independent of row order and
     partitioning, and the half-up rounding applies to the true mean rather
-    than to a double that may sit just below a half cent. Inputs are taken at
-    six decimal places (the tables hold at most two).
+    than to a double that may sit just below a half cent. A group with a number
+    of 10^18 or more, or one that is not finite, gets the mean of the doubles.
     """
-    dec = col.cast("decimal(18,6)")
-    n = F.count(dec)
-    return F.round(F.sum(dec) / F.when(n > 0, n), 2).cast("double")
+    mean = rounded_mean(F.sum(exact(col)), F.count(col))
+    return F.when(F.max(F.abs(col)) < EXACT_BELOW, mean).otherwise(F.round(F.avg(col), 2))
 
 
 def salary_to_tenure_ratio(salary: Column, tenure: Column) -> Column:
     """salary / tenure rounded half-up to two places; null when either is null
-    or tenure is 0. Divided as decimals so an exact half cent rounds up."""
-    ratio = F.try_divide(
-        salary.cast("decimal(18,6)"), F.when(tenure != 0, tenure).cast("decimal(18,6)")
-    )
-    return F.round(ratio, 2).cast("double")
+    or tenure is 0. Numbers of up to six decimal places are divided as decimals, so
+    that an exact half cent rounds up; others as doubles."""
+    parts = [c.try_cast("decimal(18,6)") for c in (salary, tenure)]
+    short = (parts[0].cast("double") == salary) & (parts[1].cast("double") == tenure)
+    ratio = F.when(short, F.round(F.try_divide(*parts), 2).cast("double"))
+    return F.coalesce(ratio, F.round(F.try_divide(salary, tenure), 2))
 
 
 def is_high_risk(salary: Column, tenure: Column, distance: Column) -> Column:

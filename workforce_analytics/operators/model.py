@@ -175,22 +175,51 @@ def with_probability(df: DataFrame, model: SavedModel, what: str = "the input")
     )
 
 
-def bce_summary(scored: DataFrame, model_id: int) -> DataFrame:
-    """model_id, rows and mean floored cross-entropy over labelled scored rows."""
-    p = F.col("probability")
-    y = F.col("attrition").cast("double")
+def row_loss(p: Column, y: Column) -> Column:
+    """Binary cross-entropy of a probability, each logarithm floored."""
     lp = F.greatest(F.log(F.when(p > 0, p)), F.lit(N.LOG_FLOOR))
     lq = F.greatest(F.log(F.when(p < 1, 1 - p)), F.lit(N.LOG_FLOOR))
     lp = F.coalesce(lp, F.lit(N.LOG_FLOOR))
     lq = F.coalesce(lq, F.lit(N.LOG_FLOOR))
-    loss = -(y * lp + (1 - y) * lq)
+    return -(y * lp + (1 - y) * lq)
+
+
+def bce_summary(scored: DataFrame, model_id: int) -> DataFrame:
+    """model_id, rows and mean floored cross-entropy over labelled scored rows."""
     return (
         scored.filter(F.col("attrition").isNotNull())
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("loss"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg(row_loss(F.col("probability"), F.col("attrition"))).alias("loss"))
         .select(F.lit(model_id).cast("long").alias("model_id"), "rows", "loss")
     )
 
 
+def compare_losses(employees: DataFrame, models: list[SavedModel]) -> DataFrame:
+    """``bce_summary`` of each model, all scored in one reading of the labelled employees."""
+    weights = [m.params for m in models]
+
+    @F.pandas_udf("array<double>")
+    def probabilities(*vectors: pd.Series) -> pd.Series:
+        out = np.full((len(vectors[0]), len(vectors)), np.nan)
+        for i, x in enumerate(vectors):
+            known = x.notna().to_numpy()
+            if known.any():
+                out[known, i] = N.predict(np.stack(x[known].to_numpy()), weights[i])
+        return pd.Series(list(out))
+
+    spark = employees.sparkSession
+    names = spark.createDataFrame([(i, m.model_id) for i, m in enumerate(models)], "place int, model_id long")
+    if not models:
+        return names.select("model_id", F.lit(0).cast("long").alias("rows"), F.lit(0.0).alias("loss"))
+    vectors = [F.when(eligible(employees, m), m.pre.vector()) for m in models]
+    scored = employees.filter(F.col("attrition").isNotNull()).select(
+        "attrition", F.posexplode(probabilities(*vectors)).alias("place", "p")
+    ).filter(F.col("p").isNotNull() & ~F.isnan("p"))  # a row that the model can't score
+    losses = scored.groupBy("place").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(row_loss(F.col("p"), F.col("attrition"))).alias("loss")
+    )
+    return names.join(losses, "place", "left").select("model_id", F.coalesce("rows", F.lit(0)).alias("rows"), "loss")
+
+
 # --- gradients ---------------------------------------------------------------
 
 # Partitions whose gradient sums are added up at once.

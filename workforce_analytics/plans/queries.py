@@ -22,6 +22,7 @@ from ..operators import model as mdl
 from ..operators import profile as prof
 from ..operators import reports as rep
 from ..operators import timeline as tl
+from ..operators.dictionary import count_values
 from ..sources import requests as req
 from ..sources import typed
 from ..sources.tables import read_table, table_path
@@ -171,12 +172,18 @@ def _preprocessor(spark: SparkSession, root: str, model_id: int) -> feat.Preproc
     return feat.load_preprocessor(read_table(spark, root, "model_preprocessors"), model_id)
 
 
+def _parsed(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The typed scoring requests, parsed once and written to ``path`` (by default a scratch folder)."""
+    path = path or scratch_path(spark, "parsed-requests")
+    return req.write_parsed(read_table(spark, root, "scoring_requests"), path)
+
+
 def ingest_scoring_requests(
     spark: SparkSession, root: str, out_dir: str | None = None
 ) -> DataFrame:
     """Typed requests; invalid ones also go to ``out_dir/quarantine`` with their reason."""
-    parsed = req.parse_requests(read_table(spark, root, "scoring_requests"))
     out_dir = out_dir or scratch_path(spark, "ingest-requests")
+    parsed = _parsed(spark, root, f"{out_dir}/parsed")
     parsed.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return parsed
 
@@ -204,7 +211,7 @@ def preprocess_new_rows(
     """
     pre = _preprocessor(spark, root, model_id)
     _require_request_features(pre, model_id)
-    parsed = req.parse_requests(read_table(spark, root, "scoring_requests")).filter("valid")
+    parsed = _parsed(spark, root).filter("valid")
     if strict:
         guard = pre.strict()
         return parsed.select(
@@ -221,32 +228,20 @@ def preprocess_new_rows(
 
 
 def unseen_categories(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Category values that the model's vocabulary lacks, with the number of rows holding them."""
     pre = _preprocessor(spark, root, model_id)
-    parsed = req.parse_requests(read_table(spark, root, "scoring_requests"))
-    emp = _employees(spark, root)
-    parts = []
-    for source, df in (("employees", emp), ("scoring_requests", parsed)):
-        for c in ("title", "department"):
-            if c not in pre.vocab:
-                continue
-            parts.append(
-                df.select(F.col(c).alias("value"))
-                .filter(F.col("value").isNotNull() & pre.encode(c, F.col("value")).isNull())
-                .groupBy("value")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(
-                    F.lit(source).alias("source"), F.lit(c).alias("column_name"), "value", "rows"
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = [c for c in feat.CATEGORY_COLUMNS if c in pre.vocab]
+    counts = [
+        count_values(rows, columns).withColumn("source", F.lit(source))
+        for source, rows in (("employees", _employees(spark, root)), ("scoring_requests", _parsed(spark, root)))
+    ]
+    known = F.coalesce(*[F.when(F.col("column_name") == c, pre.encode(c, F.col("value"))) for c in columns])
+    return counts[0].unionByName(counts[1]).filter(known.isNull()).select("source", "column_name", "value", "rows")
 
 
 def request_rejections(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     pre = _preprocessor(spark, root, model_id)
-    parsed = sreq.with_rejection(req.parse_requests(read_table(spark, root, "scoring_requests")), pre)
+    parsed = sreq.with_rejection(_parsed(spark, root), pre)
     return (
         parsed.filter(F.col("reject").isNotNull())
         .groupBy("channel", F.col("reject").alias("reason"))
@@ -342,22 +337,15 @@ def compare_models_loss(spark: SparkSession, root: str) -> DataFrame:
     pres = read_table(spark, root, "model_preprocessors")
     emp = _employees(spark, root)
     ids = [r["model_id"] for r in weights.select("model_id").distinct().collect()]
-    parts = []
+    models = []
     for model_id in sorted(ids):
         try:
             model = mdl.load_model(weights, pres, model_id)
         except mdl.ShapeMismatchError:
             continue
-        if any(c not in emp.columns for c in model.pre.features):
-            continue
-        parts.append(mdl.bce_summary(mdl.with_probability(emp, model, "employees"), model_id))
-    if not parts:
-        schema = "model_id long, rows long, loss double"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if all(c in emp.columns for c in model.pre.features):
+            models.append(model)
+    return mdl.compare_losses(emp, models)
 
 
 def _batch_gradient(spark: SparkSession, root: str, model_id: int):
@@ -577,8 +565,9 @@ def streaming_apply_updates(
     """Stream the feed into the current table; returns the table once caught up."""
     out_dir = out_dir or scratch_path(spark, "streamed-current")
     emp = _employees(spark, root)
-    supd.run_apply_updates(spark, emp, table_path(root, "employee_updates"), out_dir, max_files_per_trigger)
-    return supd.current_employees(spark, emp, out_dir)
+    return supd.run_apply_updates(
+        spark, emp, table_path(root, "employee_updates"), out_dir, max_files_per_trigger
+    ).rows()
 
 
 def streaming_department_stats(
@@ -587,11 +576,10 @@ def streaming_department_stats(
     """Department figures of the streamed current table, refreshed every micro-batch."""
     out_dir = out_dir or scratch_path(spark, "streamed-department-stats")
     emp = _employees(spark, root)
-    supd.run_apply_updates(
+    return supd.run_apply_updates(
         spark, emp, table_path(root, "employee_updates"), out_dir, max_files_per_trigger,
         keep_department_stats=True,
-    )
-    return supd.department_snapshot(supd.current_employees(spark, emp, out_dir))
+    ).department_stats()
 
 
 def streaming_score_requests(

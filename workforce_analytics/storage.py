@@ -39,6 +39,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/workforce_analytics/{name}-{uuid.uuid4().hex}"
 
 
+def committed_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers n of the tables ``folder/name=n`` whose writing was finished, in order."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs
+    top = paths.Path(folder)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(top):
+        return []
+    found = [status.getPath() for status in fs.listStatus(top)]
+    return sorted(
+        int(p.getName().split("=", 1)[1]) for p in found
+        if p.getName().startswith(f"{name}=") and fs.exists(paths.Path(p, "_SUCCESS"))
+    )
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh scratch table and read it back.
 

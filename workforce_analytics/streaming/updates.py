@@ -2,60 +2,19 @@
 
 Each micro-batch is reduced to one winning change per employee (the
 ``(changed_at, ingested_at, update_id)`` maximum, a partially aggregated
-group-by) and written under its batch id. The current table is the employees
-table overlaid with the maximum over all written winners. Because that
-maximum is associative, commutative and idempotent, the result is the same
-for any micro-batch boundaries, late rows, copies delivered in later batches,
+group-by) and merged into the buckets of the current table that it touches.
+Because that maximum is associative, commutative and idempotent, the table is the
+same for any micro-batch boundaries, late rows, copies delivered in later batches,
 and replays after a restart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators import changefeed as cf
-from ..functions.expressions import mean_r2
 from ..sources.tables import EMPLOYEE_UPDATES_SCHEMA
-from .common import read_batches, read_stream, run_to_end, write_batch
-
-WINNER_SCHEMA = T.StructType(
-    [
-        T.StructField("employee_id", T.LongType()),
-        T.StructField(
-            "w",
-            T.StructType(
-                [
-                    T.StructField("changed_at", T.TimestampType()),
-                    T.StructField("ingested_at", T.TimestampType()),
-                    T.StructField("update_id", T.LongType()),
-                    T.StructField("op", T.StringType()),
-                    T.StructField("salary", T.DoubleType()),
-                    T.StructField("title", T.StringType()),
-                    T.StructField("department", T.StringType()),
-                    T.StructField("tenure", T.DoubleType()),
-                    T.StructField("attrition", T.IntegerType()),
-                ]
-            ),
-        ),
-    ]
-)
-
-
-def current_employees(spark: SparkSession, employees: DataFrame, out_dir: str) -> DataFrame:
-    """The current table after every micro-batch written so far."""
-    winners = cf.merge_winners(read_batches(spark, f"{out_dir}/winners", WINNER_SCHEMA))
-    return cf.current_from_winners(employees, winners)
-
-
-def department_snapshot(current: DataFrame) -> DataFrame:
-    """Headcount, rounded mean salary and attrition per department."""
-    return current.groupBy("department").agg(
-        F.count(F.lit(1)).alias("employee_count"),
-        mean_r2(F.col("salary")).alias("avg_salary"),
-        F.sum("attrition").cast("long").alias("total_attrition"),
-    )
+from .common import read_stream, run_to_end
+from .current import CurrentTable
 
 
 def run_apply_updates(
@@ -65,19 +24,20 @@ def run_apply_updates(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     keep_department_stats: bool = False,
-):
-    """Stream the feed at ``updates_path`` into ``out_dir`` until caught up.
+) -> CurrentTable:
+    """Stream the feed at ``updates_path`` into the table in ``out_dir`` until caught up.
 
     Restarting with the same ``out_dir`` continues from its checkpoint. With
     ``keep_department_stats`` every micro-batch also rewrites the department
     figures of the current table to ``out_dir/department_stats``.
     """
+    table = CurrentTable(spark, f"{out_dir}/current", employees)
     feed = read_stream(spark, updates_path, EMPLOYEE_UPDATES_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(cf.feed_winners(batch), f"{out_dir}/winners", batch_id)
+        table.merge(batch, batch_id, keep_department_stats)
         if keep_department_stats:
-            snapshot = department_snapshot(current_employees(spark, employees, out_dir))
-            snapshot.write.mode("overwrite").parquet(f"{out_dir}/department_stats")
+            table.department_stats().write.mode("overwrite").parquet(f"{out_dir}/department_stats")
 
-    return run_to_end(feed.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
+    run_to_end(feed.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
+    return table
