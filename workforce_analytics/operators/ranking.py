@@ -77,6 +77,34 @@ def rank_within(
     )
 
 
+def running_totals(df: DataFrame, groups: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_total``, sums over earlier and over all rows of the group.
+
+    Like ``rank_within``, this splits a large group over many tasks: sums run within
+    range partitions and start from the sums of the partitions before. A group's
+    values of ``order`` must be distinct.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c).asc_nulls_first() for c in (*groups, order)]
+    tagged = df.orderBy(*keys).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy("_part", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*groups)
+    parts = tagged.groupBy("_part", *groups).agg(*[F.sum(c).alias(c) for c in columns])
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        F.col("_part").alias("_offset_part"), *[F.col(g).alias(f"_offset_{g}") for g in groups],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_offset_{c}") for c in columns],
+        *[F.sum(c).over(group).alias(f"{c}_total") for c in columns],
+    )
+    same = [F.col("_part") == F.col("_offset_part")] + [F.col(g).eqNullSafe(F.col(f"_offset_{g}")) for g in groups]
+    inside = tagged.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in columns})
+    return inside.join(offsets, same).select(
+        *df.columns,
+        *[(F.col(f"{c}_before") + F.col(f"_offset_{c}")).alias(f"{c}_before") for c in columns],
+        *[f"{c}_total" for c in columns],
+    )
+
+
 def tile_of_rank(rank: Column, size: Column, tiles: int) -> Column:
     """``ntile(tiles)`` from a 1-based rank and the row count.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .changefeed import PAYLOAD, span_width, utc_date, winner_order
+from .ranking import running_totals
 
 HISTORY_COLUMNS = ["employee_id", *PAYLOAD, "update_id", "valid_from", "valid_to"]
 
@@ -101,15 +102,16 @@ def retention_curve(employees: DataFrame) -> DataFrame:
         .groupBy("department", "tenure")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("attrition") == 1).alias("leavers"))
     )
-    longest_first = Window.partitionBy("department").orderBy(F.desc("tenure"))
-    listed = counted.withColumn("at_risk", F.sum("rows").over(longest_first)).filter("leavers > 0")
-    shortest_first = Window.partitionBy("department").orderBy("tenure")
+    listed = running_totals(counted, ["department"], "tenure", ["rows"]).filter("leavers > 0").withColumn(
+        "at_risk", F.col("rows_total") - F.col("rows_before")
+    )
     # The last employee at risk can leave only at the longest tenure.
     everyone_left = F.col("leavers") == F.col("at_risk")
-    stayed = F.when(~everyone_left, F.log1p(-F.col("leavers") / F.col("at_risk")))
-    return listed.select(
+    stayed = F.when(~everyone_left, F.log1p(-F.col("leavers") / F.col("at_risk"))).otherwise(0.0)
+    rates = listed.select("department", "tenure", "at_risk", "leavers", stayed.alias("stayed"))
+    return running_totals(rates, ["department"], "tenure", ["stayed"]).select(
         "department", "tenure", "at_risk", "leavers",
-        F.when(everyone_left, 0.0).otherwise(F.exp(F.sum(stayed).over(shortest_first))).alias("retained"),
+        F.when(everyone_left, 0.0).otherwise(F.exp(F.col("stayed_before") + F.col("stayed"))).alias("retained"),
     )
 
 

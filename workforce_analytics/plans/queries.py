@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from ..functions import network as net
 from ..operators import batches as bt
 from ..operators import changefeed as cf
+from ..operators import cleaning as clean
 from ..operators import features as feat
 from ..operators import history as hist
 from ..operators import model as mdl
+from ..operators import monitoring as mon
 from ..operators import profile as prof
 from ..operators import reports as rep
 from ..operators import timeline as tl
@@ -458,6 +460,38 @@ def score_current_workforce(
     return _write_table(scores, out_dir or scratch_path(spark, f"current-scores-{model_id}"))
 
 
+# --- clean records and checks on a model ----------------------------------------------
+
+
+def clean_workforce_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per current employee, with unified spellings and contradictions named; returns that table."""
+    current = cf.apply_updates(_employees(spark, root), _updates(spark, root))
+    # Cleaning reads the records more than once.
+    current = materialize(current, "current-employees")
+    cleaned = clean.clean_workforce(current, _demographics(spark, root))
+    return _write_table(cleaned, out_dir or scratch_path(spark, "clean-workforce"))
+
+
+def gender_pay_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How much less women earn than men per department, overall and in comparable positions."""
+    return clean.gender_pay_gap(clean_workforce_job(spark, root))
+
+
+def audit_attrition_model(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """How well a saved model ranks leavers, overall and per group of employees."""
+    return mon.audit_model(clean_workforce_job(spark, root), _model(spark, root, model_id))
+
+
+def explain_attrition(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """What each feature adds to each employee's attrition score."""
+    return mon.explain_scores(_employees(spark, root), _model(spark, root, model_id))
+
+
+def request_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's scoring requests differ from the labelled employees."""
+    return mon.request_drift(_parsed(spark, root), _training(spark, root))
+
+
 # --- training ----------------------------------------------------------------------
 
 
