@@ -39,6 +39,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/workforce_analytics/{name}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def committed_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
     """Numbers n of the tables ``folder/name=n`` whose writing was finished, in order."""
     paths = spark.sparkContext._jvm.org.apache.hadoop.fs
