@@ -65,6 +65,14 @@ def test_language_follows_switches_and_marks_texts_without_letters(spark):
     found = [r[0] for r in tests.select(model.predict("text")).collect()]
     assert [r.lang for r in found] == ["en", "de", "und", "und", "und"]
     assert 0.6 < found[1].score < 0.98 and found[2].score == 0
+    switched = f"é {' '.join(ENGLISH[:8])}, {' '.join(GERMAN[:8])}!"
+    spans = spark.createDataFrame([(switched,), (None,), ("",), ("12 ?!",)], "text string").select(model.spans("text")).collect()
+    assert [r[0] for r in spans[1:]] == [[], [], []]
+    said = {}
+    for s in spans[0][0]:
+        said[s.lang] = said.get(s.lang, "") + " " + switched[s.start:s.end]
+    assert sum(w in said["en"].split() for w in ENGLISH[:8]) >= 7
+    assert sum(w.strip(",") in said["de"].replace(",", "").split() for w in GERMAN[:8]) >= 7
 
 
 def test_archives_survive_any_cut_into_ranges(spark, tmp_path):
@@ -147,6 +155,7 @@ def test_benchmark_items_are_found_by_a_long_run_or_as_a_few_words(spark):
 
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     store = str(tmp_path / "totals")
+    assert token_totals(spark, store).count() == 0
     schema = "op string, source string, lang string, tokenizer_version string, tokens long, old_tokens long"
     first = spark.createDataFrame(
         [("insert", "a", "en", "v1", 10, None), ("insert", "a", None, "v1", 5, None), ("insert", "b", "en", "v1", None, None)],

@@ -31,8 +31,13 @@ SAMPLE_PER_LANGUAGE = 300
 UNDETERMINED = "und"
 
 
-def word_features(texts: list[bytes], hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks ``(first text, buckets, offsets)`` with one row of buckets per word."""
+def word_features(
+    texts: list[bytes], hasher: WordHasher
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks ``(first text, buckets, offsets, places)`` with a row of buckets per word.
+
+    ``places`` has the first byte of each word in its text and the byte after its last.
+    """
     for first, data, begins in hasher.blocks([t.translate(LETTERS) for t in texts]):
         starts, ends = hasher.spans(data)
         runs = [(starts, ends)]
@@ -43,7 +48,9 @@ def word_features(texts: list[bytes], hasher: WordHasher) -> Iterator[tuple[int,
             (hasher.runs(data, a, b) * np.uint64(2 * kind + 1) >> np.uint64(48)).astype(np.int64)
             for kind, (a, b) in enumerate(runs)
         ]
-        yield first, np.stack(columns, axis=1), np.searchsorted(starts, begins)
+        offsets = np.searchsorted(starts, begins)
+        places = np.stack([starts, ends], axis=1) - np.repeat(begins[:-1], np.diff(offsets))[:, None]
+        yield first, np.stack(columns, axis=1), offsets, places
 
 
 def chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +109,7 @@ class LanguageModel:
     def shares(self, texts: list[bytes], hasher: WordHasher) -> np.ndarray:
         """Mean language probabilities of each text's words; zeros without words."""
         out = np.zeros((len(texts), len(self.languages)))
-        for first, buckets, offsets in word_features(texts, hasher):
+        for first, buckets, offsets, _ in word_features(texts, hasher):
             if len(buckets):
                 found, _ = marginals(self.emission(buckets), self.transition, *chains(offsets))
                 totals = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found, axis=0)])
@@ -131,6 +138,39 @@ class LanguageModel:
         return F.when(column.rlike(r"\p{L}"), run(column.cast("binary"))).otherwise(unknown)
 
 
+    def spans(self, text: Column | str) -> Column:
+        """Array of ``(start, end, lang)``: the stretches of a text in one language, in order.
+
+        Each word has its likeliest language, and neighbouring words of the same one form a
+        stretch. ``start`` is its first character and ``end`` the one after its last. The
+        array is empty for a null text and for one without words.
+        """
+        model = self
+
+        def stretches(text: str, hasher: WordHasher) -> list[dict]:
+            raw, out = text.encode(), []
+            for _, buckets, offsets, places in word_features([raw], hasher):
+                if not len(buckets):
+                    continue
+                found, _ = marginals(model.emission(buckets), model.transition, *chains(offsets))
+                lang = found.argmax(axis=1)
+                first = np.flatnonzero(np.append(True, lang[1:] != lang[:-1]))
+                last = np.append(first[1:], len(lang)) - 1
+                # Bytes that don't continue a character count characters.
+                chars = np.append(0, np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80))
+                for start, end, k in zip(chars[places[first, 0]], chars[places[last, 1]], lang[first]):
+                    out.append({"start": int(start), "end": int(end), "lang": model.languages[k]})
+            return out
+
+        @F.pandas_udf("array<struct<start: int, end: int, lang: string>>")
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            hasher = WordHasher()
+            for batch in batches:
+                yield pd.Series([stretches(t, hasher) if t and model.languages else [] for t in batch])
+
+        return run(text)
+
+
 def train(texts: list[bytes], labels: list[str], epochs: int = 12, rate: float = 0.5, seed: int = 0) -> LanguageModel:
     """Maximise the likelihood of the texts' languages, by Adagrad on blocks of texts."""
     languages = sorted(set(labels))
@@ -142,7 +182,7 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 12, rate: float =
     blocks = list(word_features([texts[i] for i in order], WordHasher())) if languages else []
     squares = [np.full(model.weights.shape, 1e-2), np.full(model.transition.shape, 1.0)]
     for _ in range(epochs):
-        for first, buckets, offsets in blocks:
+        for first, buckets, offsets, _ in blocks:
             if not len(buckets):
                 continue
             words, exists = chains(offsets)

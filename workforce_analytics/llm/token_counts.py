@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..storage import exists
 from .tokens import TextEncoder
 
 GROUP = ["source", "lang", "tokenizer_version"]
@@ -67,8 +68,11 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> None:
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Documents and tokens of each group over all batches; emptied groups are left out."""
-    stored = spark.read.schema(STORED).parquet(store)
+    """Documents and tokens of each group over all batches; emptied groups are left out.
+
+    A store without a batch has no totals.
+    """
+    stored = spark.read.schema(STORED).parquet(store) if exists(spark, store) else spark.createDataFrame([], STORED)
     counted = stored.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return (
         stored.join(counted, ["batch", "attempt"])
