@@ -47,8 +47,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document holds, and count characters anew."""
-    cut = remove_repeated_passages(docs, ROW, keep_spacing=True).select(ROW, F.col("kept").alias("text"))
+    """Cut passages of 50 words that an earlier document holds, and count characters anew.
+
+    A document of which nothing is left goes.
+    """
+    cut = remove_repeated_passages(docs, ROW, keep_spacing=True).filter("n_removed = 0 or n_removed < n_words").select(
+        ROW, F.col("kept").alias("text")
+    )
     joined = docs.drop("text", "n_chars").join(cut, ROW)
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
