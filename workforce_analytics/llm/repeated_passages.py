@@ -152,18 +152,29 @@ def remove_repeated_passages(
         parts = [np.frombuffer(w, np.uint64) for w in rows["words"]]
         lengths = np.array([len(p) for p in parts])
         firsts = rows["first"].to_numpy()
-        _, numbers = np.unique(np.concatenate(parts), return_inverse=True)
+        words = np.concatenate(parts)
+        _, numbers = np.unique(words, return_inverse=True)
         # Word number 0 parts the segments and is in no pattern.
         begins = np.cumsum(lengths + 1) - lengths - 1
         text = np.zeros(begins[-1] + lengths[-1] + 1, np.int64)
-        text[np.arange(len(numbers)) + np.repeat(np.arange(len(parts)), lengths)] = numbers + 1
+        places = np.arange(len(numbers)) + np.repeat(np.arange(len(parts)), lengths)
+        text[places] = numbers + 1
         counts = lengths - window + 1
         index = FMIndex(text, window)
         ends = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()) + window
-        low, high = index.find(text, ends, window)
+        # Segments that share an anchor share most of their windows: each is searched once.
+        hashes = np.zeros(len(text), np.uint64)
+        hashes[places] = words
+        _, once, back = np.unique(
+            WordHasher().windows(hashes, window)[ends - window], return_index=True, return_inverse=True
+        )
+        low, high = index.find(text, ends[once], window)
         document = np.append(np.repeat(firsts, lengths + 1)[index.suffixes], 0)
-        ranges, back = np.unique(np.stack([low, high], axis=1), axis=0, return_inverse=True)
-        owners = np.minimum.reduceat(document, ranges.reshape(-1))[::2][back.reshape(-1)]
+        # Taken in order, the ranges and the gaps between them cover the index once.
+        order = np.argsort(low)
+        found = np.empty(len(order), np.int64)
+        found[order] = np.minimum.reduceat(document, np.stack([low, high], axis=1)[order].reshape(-1))[::2]
+        owners = found[back]
         return pd.DataFrame({
             "content": rows["content"].to_numpy(), "owners": np.split(owners, np.cumsum(counts)[:-1]),
         })
