@@ -107,6 +107,15 @@ def test_fm_index_finds_exactly_the_patterns_that_occur():
     assert [windows.count(w) for w in windows] == (high - low).tolist()
 
 
+def test_fm_index_walks_along_runs_of_windows():
+    rng = np.random.default_rng(2)
+    text = np.append(rng.integers(1, 4, 300), 0)
+    index = FMIndex(text, 6)
+    low, _ = index.find(text, np.arange(6, 301), 6)
+    counts = np.array([1, 94, 200])
+    assert index.find_runs(text, np.cumsum(counts) + 5, counts).tolist() == index.class_of_row[low].tolist()
+
+
 def test_packing_is_an_exact_round_trip(spark, texts):
     from tokenizers import Tokenizer
 

@@ -5,6 +5,10 @@ bits (Ferragina and Manzini, FOCS 2000; Claude and Navarro, SPIRE 2012).
 Backward search extends a pattern by one word to the left and narrows the range
 of suffixes that begin with it. Suffixes are sorted by their first ``order``
 words, which is enough for patterns up to that length.
+
+For a run of overlapping windows the search goes on where the last window left
+it: one word is put before the range, and the range widens again to all suffixes
+that share ``order`` words. So each further window costs one step.
 """
 
 from __future__ import annotations
@@ -29,17 +33,25 @@ class _Bits:
 
 
 class FMIndex:
-    """Index of a text of word numbers."""
+    """Index of a text of word numbers.
+
+    Suffixes with the same first ``order`` words form a class; ``classes`` has the
+    first row of each.
+    """
 
     def __init__(self, text: np.ndarray, order: int):
+        self.order = order
         _, rank = np.unique(text, return_inverse=True)
         width = 1
         while width < order:
+            step = min(width, order - width)
             ahead = np.zeros(len(rank), np.int64)
-            ahead[:-width] = rank[width:] + 1
+            ahead[:-step] = rank[step:] + 1
             _, rank = np.unique(rank * (len(rank) + 1) + ahead, return_inverse=True)
-            width *= 2
+            width += step
         self.suffixes = np.argsort(rank, kind="stable")
+        self.class_of_row = rank[self.suffixes]
+        self.classes = np.flatnonzero(np.append(True, self.class_of_row[1:] != self.class_of_row[:-1]))
         column = text[self.suffixes - 1]
         self.levels: list[tuple[int, _Bits]] = []
         for level in range(int(text.max(initial=0)).bit_length() - 1, -1, -1):
@@ -71,3 +83,23 @@ class FMIndex:
             low[live], high[live] = self.extend(words, low[live], high[live])
             live = live[low[live] < high[live]]
         return low, high
+
+    def find_runs(self, text: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Class of each window in runs of ``counts`` overlapping windows of ``order`` words.
+
+        The last window of a run ends before ``ends``. All windows must occur in the
+        indexed text. Answers stand run by run, from left to right.
+        """
+        low, _ = self.find(text, ends, self.order)
+        found = np.empty(counts.sum(), np.int64)
+        place = np.cumsum(counts) - 1
+        reached = self.class_of_row[low]
+        found[place] = reached
+        for step in range(1, counts.max(initial=0)):
+            more = counts > step
+            ends, counts, place, reached = ends[more], counts[more], place[more], reached[more]
+            words = text[ends - self.order - step]
+            row = self._descend(words, self.classes[reached]) + self.first[words] - self.base[words]
+            reached = self.class_of_row[row]
+            found[place - step] = reached
+        return found

@@ -1,14 +1,13 @@
 """Removal of passages that an earlier document already contains.
 
 A passage is a window of consecutive words. Comparing all windows of all
-documents at once would shuffle the corpus many times over, so the work narrows
-in three readings of the texts:
+documents at once would shuffle the corpus many times over, so the work narrows:
 
 1. Each window is represented by its anchor, the smallest hash among its short
-   word groups. Equal windows have equal anchors; neighbouring windows mostly
-   share one. Anchors of a single document are settled.
-2. Neighbouring windows with the same shared anchor form a segment. Equal
-   segments are copies: only the first document's needs a closer look.
+   word groups. Equal windows have equal anchors. Neighbouring windows mostly
+   share one, and those that do form a segment.
+2. Anchors of a single document are settled. Equal segments are copies: only the
+   first document's needs a closer look.
 3. Anchors with different segments go to shards. Each shard builds an FM-index
    over the words of its segments, and backward search finds for every window
    the first document that has it.
@@ -30,13 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialize
-from .bit_table import bit_table, in_table
+from .bit_table import bit_table, in_table, maybe_in
 from .blocks import in_block_pairs
 from .fm_index import FMIndex
 from .words import WordHasher
 
 GROUP = 10
 BLOCK = 8192
+# Windows searched one after the other.
+STRETCH = 256
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -95,32 +96,31 @@ def remove_repeated_passages(
         if kept:
             yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*kept)))))
 
-    def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((key, np.unique(segments(words, window, h)[0])) for key, words, h in by_document(batches))
-        yield from in_batches(rows, ["id", "anchor"])
-
-    anchors = texts.mapInPandas(find_anchors, "id long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b")
-    shared_table = bit_table(shared, "anchor")
-
     def find_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows():
             for key, words, hasher in by_document(batches):
                 anchor, start, count = segments(words, window, hasher)
-                hit = in_table(shared_table, anchor)
-                anchor, start, count = anchor[hit], start[hit], count[hit]
                 content = hasher.word_runs(words, start, start + count + window - 1).view(np.int64)
                 yield key, anchor, content, start, count
 
         yield from in_batches(rows(), ["id", "anchor", "content", "start", "count"])
 
-    found = materialize(
-        texts.mapInPandas(find_segments, "id long, anchor long, content long, start long, count long"), "segments"
+    every = materialize(
+        texts.mapInPandas(find_segments, "id long, anchor long, content long, start int, count int"), "segments"
     )
     # Copies of a segment follow the first document that has it.
-    distinct = found.groupBy("anchor", "content").agg(F.min("id").alias("first"))
-    mixed = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "mixed")
+    distinct = every.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = materialize(
+        distinct.groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
+        .filter("a < b").select("anchor", "n"),
+        "shared",
+    )
+    found = every.filter(maybe_in(bit_table(shared, "anchor"), "anchor"))
+    mixed = shared.filter("n > 1")
     mixed_table = bit_table(mixed, "anchor")
+    unsettled_ids = found.filter(maybe_in(mixed_table, "anchor")).select(F.xxhash64("id").alias("hash"))
+    ids_table = bit_table(unsettled_ids, "hash")
 
     def find_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, words, hasher in by_document(batches):
@@ -134,7 +134,8 @@ def remove_repeated_passages(
                 })
 
     unsettled = (
-        texts.mapInPandas(find_words, "anchor long, content long, first long, words binary")
+        texts.filter(maybe_in(ids_table, F.xxhash64("id")))
+        .mapInPandas(find_words, "anchor long, content long, first long, words binary")
         .groupBy("anchor", "content")
         .agg(F.min("first").alias("first"), F.first("words").alias("words"))
         .join(mixed, "anchor")
@@ -161,20 +162,13 @@ def remove_repeated_passages(
         text[places] = numbers + 1
         counts = lengths - window + 1
         index = FMIndex(text, window)
-        ends = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()) + window
-        # Segments that share an anchor share most of their windows: each is searched once.
-        hashes = np.zeros(len(text), np.uint64)
-        hashes[places] = words
-        _, once, back = np.unique(
-            WordHasher().windows(hashes, window)[ends - window], return_index=True, return_inverse=True
-        )
-        low, high = index.find(text, ends[once], window)
-        document = np.append(np.repeat(firsts, lengths + 1)[index.suffixes], 0)
-        # Taken in order, the ranges and the gaps between them cover the index once.
-        order = np.argsort(low)
-        found = np.empty(len(order), np.int64)
-        found[order] = np.minimum.reduceat(document, np.stack([low, high], axis=1)[order].reshape(-1))[::2]
-        owners = found[back]
+        # Long segments are searched in stretches, side by side.
+        pieces = -(-counts // STRETCH)
+        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        sizes = np.minimum(np.repeat(counts, pieces) - number * STRETCH, STRETCH)
+        ends = np.repeat(begins, pieces) + number * STRETCH + sizes + window - 1
+        document = np.repeat(firsts, lengths + 1)[index.suffixes]
+        owners = np.minimum.reduceat(document, index.classes)[index.find_runs(text, ends, sizes)]
         return pd.DataFrame({
             "content": rows["content"].to_numpy(), "owners": np.split(owners, np.cumsum(counts)[:-1]),
         })
