@@ -1,6 +1,7 @@
 """Queries whose result reference SQL states exactly, compared on two scales."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, rows_of
 from workforce_analytics.operators import changefeed as cf
@@ -8,6 +9,7 @@ from workforce_analytics.operators import features as feat
 from workforce_analytics.operators import history as hist
 from workforce_analytics.operators import profile as prof
 from workforce_analytics.operators import timeline as tl
+from workforce_analytics.operators.ranking import in_row_ranges
 from workforce_analytics.plans import queries as q
 from workforce_analytics.sources import typed
 
@@ -42,11 +44,28 @@ def test_query_matches_sql(spark, scale, name, query, sql):
     assert_same_rows(rows_of(query(spark, root), 6), duck_rows(duck(root), sql, 6))
 
 
-def test_short_time_spans_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(cf, "ROWS_PER_SPAN", 5)
+def test_many_time_spans_change_nothing(spark):
     root = data_root("odd")
-    for query, sql in ((q.employee_history, tl.EMPLOYEE_HISTORY_SQL), (q.late_arrivals, cf.LATE_ARRIVALS_SQL)):
-        assert_same_rows(rows_of(query(spark, root)), duck_rows(duck(root), sql))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for query, sql in ((q.employee_history, tl.EMPLOYEE_HISTORY_SQL), (q.late_arrivals, cf.LATE_ARRIVALS_SQL)):
+            assert_same_rows(rows_of(query(spark, root)), duck_rows(duck(root), sql))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_changes_of_one_moment_spread_over_tasks(spark):
+    # All changes of one employee arrive within a second, two years after the first.
+    rows = spark.range(20_000).selectExpr("7L AS employee_id", "IF(id = 0, 0L, 63072000000000L + id) AS at")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = in_row_ranges(rows, "employee_id", "at").groupBy("_span").agg(
+            F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
+        ).orderBy("_span").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spans) > 1 and max(s.n for s in spans) < 20_000 / 2
+    assert all(a.last < b.first for a, b in zip(spans, spans[1:]))
 
 
 def test_no_changes_give_no_months(spark):

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .profile import EMPLOYEE_COLUMNS
+from .ranking import in_row_ranges
 
 PAYLOAD = EMPLOYEE_COLUMNS  # salary, title, department, tenure, attrition
 CURRENT_COLUMNS = ["employee_id", *PAYLOAD, "last_changed_at", "last_update_id"]
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
-# Rows of the whole feed in one span of time, on average.
-ROWS_PER_SPAN = 1_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -96,23 +95,17 @@ def apply_updates(employees: DataFrame, updates: DataFrame) -> DataFrame:
     return current_from_winners(employees, feed_winners(updates))
 
 
-def span_width(updates: DataFrame, micros: Column) -> int:
-    """Width of equal time spans holding about ``ROWS_PER_SPAN`` rows of the feed each."""
-    rows, first, last = updates.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    return (last - first) // -(-rows // ROWS_PER_SPAN) + 1 if rows else 1
-
-
 def late_arrivals(updates: DataFrame) -> DataFrame:
     """Rows that arrived after a newer change of the same employee had arrived.
 
     A row is late when some earlier-ingested row of its employee has a later
     changed_at, i.e. when the running maximum of changed_at over strictly
     earlier ingested_at exceeds its own. The running maximum is split by spans
-    of ingestion time, more of them in a larger feed, so the hot employee is
-    spread over many tasks: one window per (employee, span) inside the span, and
-    a prefix maximum over the small per-(employee, span) table for earlier ones.
+    of ingestion time that hold equally many rows, so the hot employee is spread
+    over many tasks, also if most of its changes arrived at once: one window per
+    (employee, span) inside the span, and a prefix maximum over the small
+    per-(employee, span) table for earlier ones.
     """
-    width = span_width(updates, F.unix_micros("ingested_at"))
     d = dedupe_updates(updates).select(
         "update_id",
         "employee_id",
@@ -120,7 +113,8 @@ def late_arrivals(updates: DataFrame) -> DataFrame:
         "ingested_at",
         F.unix_micros("changed_at").alias("_chg"),
         F.unix_micros("ingested_at").alias("_ing"),
-    ).withColumn("_span", F.floor(F.col("_ing") / F.lit(width)))
+    )
+    d = in_row_ranges(d, "employee_id", "_ing")
     within = Window.partitionBy("employee_id", "_span").orderBy("_ing").rangeBetween(
         Window.unboundedPreceding, -1
     )

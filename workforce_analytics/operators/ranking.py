@@ -77,6 +77,17 @@ def rank_within(
     )
 
 
+def in_row_ranges(df: DataFrame, group: str, order: str) -> DataFrame:
+    """Add ``_span``: rows of a group whose ``order`` lies close together share one.
+
+    Spans follow each other in ``order`` and hold about equally many rows, wherever
+    these crowd together, so a large group is spread over many tasks. Rows of a group
+    with the same ``order`` are never parted.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(group, order).withColumn("_span", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_before`` and ``<column>_total``, sums over earlier and over all rows of the group.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .changefeed import PAYLOAD, span_width, utc_date, winner_order
-from .ranking import running_totals
+from .changefeed import PAYLOAD, utc_date, winner_order
+from .ranking import in_row_ranges, running_totals
 
 HISTORY_COLUMNS = ["employee_id", *PAYLOAD, "update_id", "valid_from", "valid_to"]
 
@@ -18,12 +18,11 @@ def employee_history(employees: DataFrame, updates: DataFrame) -> DataFrame:
     ends the version before it. Rows of ``employees`` held from before the feed
     (null ``valid_from``). Of changes that take effect at the same time the one
     that arrived last counts. An employee's changes are ordered in spans of time
-    that hold a limited share of the feed, so one with very many changes is
-    spread over tasks.
+    that hold equally many rows, so one with very many changes is spread over
+    tasks, also if most of them took effect at once.
     """
     changes = updates.groupBy("employee_id", "changed_at").agg(F.max(winner_order()).alias("w"))
-    width = span_width(updates, F.unix_micros("changed_at"))
-    changes = changes.withColumn("_span", F.floor(F.unix_micros("changed_at") / F.lit(width)))
+    changes = in_row_ranges(changes, "employee_id", "changed_at")
     spans = changes.groupBy("employee_id", "_span").agg(F.min("changed_at").alias("_first"))
     by_employee = Window.partitionBy("employee_id").orderBy("_span")
     spans = spans.select("employee_id", "_span", F.lead("_first").over(by_employee).alias("_next"))
