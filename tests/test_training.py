@@ -175,3 +175,32 @@ def test_retrained_model_scores_the_requests(spark, scratch):
     quarantined = spark.read.parquet(f"{out}/quarantine").select("request_id").distinct().count()
     assert quarantined == parsed.count() - len(scores)
     assert spark.read.parquet(f"{out}/histograms").select("kind", "step").distinct().count() == 4
+
+
+@pytest.mark.parametrize("cut", [(2, None), (20, None), (None, 3)])
+def test_blocks_mark_the_assigned_batches(spark, cut):
+    keyed = bt.keyed_rows(feat.training_rows(small_employees(spark)))
+    assigned = {}
+    for r in bt.assign_batches(keyed, 3, 7, *cut).collect():
+        assigned.setdefault((r["epoch"], r["batch"]), []).append(r["row_key"])
+    bounds = bt.batch_bounds(bt.batch_ends(keyed, 3, 7, *cut))[0]
+    rows = keyed.withColumn("x", F.array(F.lit(1.0))).withColumn("y", F.lit(0.0)).repartition(3)
+    marked = {b[:2]: [] for b in bounds}
+    for block in bt.in_blocks(rows, 7, [[b] for b in bounds]).collect():
+        keys = np.frombuffer(block["row_key"], np.int64)
+        marks = np.frombuffer(block["batches"], np.uint8).reshape(len(bounds), -1)
+        for bound, own in zip(bounds, np.unpackbits(marks, axis=1, count=block["rows"]).astype(bool)):
+            marked[bound[:2]] += keys[own].tolist()
+    assert {b: sorted(k) for b, k in marked.items()} == {b: sorted(k) for b, k in assigned.items()}
+
+
+def test_a_task_with_several_partitions_keeps_their_sums_apart(spark):
+    rows = spark.range(0, 5000, 1, 6).select(
+        F.array(*[F.rand(i) for i in range(4)]).alias("x"), (F.col("id") % 2).cast("double").alias("y"),
+        F.xxhash64("id").alias("row_key"),
+    )
+    blocks, params = bt.in_blocks(rows).persist(), N.init_params(4, 1)
+    apart, together = (
+        sorted(tr.mdl.gradient_sums(b, params, 4, (1, 2, 0.2), 0).collect()) for b in (blocks, blocks.coalesce(2))
+    )
+    assert len(together) == 6 and apart == together
