@@ -4,8 +4,10 @@ import gzip
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from workforce_analytics.llm import toxicity
 from workforce_analytics.llm.contamination import find_benchmark_items
 from workforce_analytics.llm.fingerprint import fingerprint, likeness
 from workforce_analytics.llm.language import fit_language
@@ -56,6 +58,23 @@ def test_toxicity_finds_insults_in_unseen_texts(spark):
     assert all(0 <= s <= 1 for s in scores)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # Made-up insults, one of them rare, so that the test needs no real ones.
+    texts = [
+        t + (" vilegrub " if i % 50 == 1 else " zorgbrain " if i % 2 else " you ") + t
+        for i, t in enumerate(sentences(ENGLISH, 900, 5))
+    ]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    monkeypatch.setattr(toxicity, "PART_DOCUMENTS", 300)
+    trained = []
+    monkeypatch.setattr(toxicity, "train_in_parts", lambda docs, *a, run=toxicity.train_in_parts: (
+        trained.append(docs.count()), run(docs, *a))[1])
+    scores = [r[0] for r in docs.select(fit_toxicity(docs, labels).score("text")).collect()]
+    assert 650 < trained[0] < 800, "all but about a fifth"
+    assert np.mean(np.array(scores[1::2]) >= 0.7) > 0.97 and np.mean(np.array(scores[::2]) < 0.7) > 0.97
+
+
 def test_language_follows_switches_and_marks_texts_without_letters(spark):
     rows = [(t, "en") for t in sentences(ENGLISH, 30, 3)] + [(t, "de") for t in sentences(GERMAN, 30, 4)]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
