@@ -75,6 +75,19 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     assert np.mean(np.array(scores[1::2]) >= 0.7) > 0.97 and np.mean(np.array(scores[::2]) < 0.7) > 0.97
 
 
+def test_toxicity_moves_texts_once(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(sentences(ENGLISH, 20, 6))], "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    monkeypatch.setattr(toxicity, "_fit", lambda known, total: known.explain())
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fit_toxicity(docs, labels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert capsys.readouterr().out.count("Exchange") == 2, "texts and labels, each once"
+
+
 def test_language_follows_switches_and_marks_texts_without_letters(spark):
     rows = [(t, "en") for t in sentences(ENGLISH, 30, 3)] + [(t, "de") for t in sentences(GERMAN, 30, 4)]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
