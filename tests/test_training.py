@@ -69,6 +69,20 @@ def test_bounds_select_the_assigned_batches(spark, cut):
         assert before is None or before == max(assigned[epoch, batch - 1])
 
 
+@pytest.mark.parametrize("batches", [1, 2, 3, 16])
+def test_few_batches_are_found_by_few_counts(spark, batches):
+    ranges = spark.range(-(1 << bt.RANGE_BITS - 1), 1 << bt.RANGE_BITS - 1).toDF("range")
+    number, most = bt.counted_range(F.shiftleft("range", 64 - bt.RANGE_BITS), batches)
+    rows = ranges.select("range", number.alias("number")).orderBy("range").collect()
+    numbers = [r["number"] for r in rows]
+    assert numbers == sorted(numbers) and 0 <= numbers[0] and numbers[-1] < most < 40 * batches
+    for k in range(1, batches + 1):
+        place = (k << bt.RANGE_BITS) // batches
+        near = rows[place - bt.FAR + 1 : place + bt.FAR - 1]
+        assert all(numbers.count(r["number"]) == 1 for r in near)
+        assert bt.ranges_counted({r["number"] for r in near}, batches) == [r["range"] for r in near]
+
+
 def test_no_rows_have_no_batches(spark):
     keyed = bt.keyed_rows(feat.training_rows(small_employees(spark).limit(0)))
     assert bt.batch_bounds(bt.batch_ends(keyed, 3, 7)) == {}
